@@ -24,13 +24,21 @@ from pyspark.sql import functions as F
 from lexicount.functions.util import as_col
 
 
+def trim_trailing_spaces(line: Column) -> Column:
+    """``line`` without its trailing U+0020 spaces."""
+    return F.rtrim(line, F.lit(" "))
+
+
+def tokens_of_trimmed(line: Column, trimmed: Column) -> Column:
+    """Space-rule tokens given a line and its trimmed form, computed once upstream."""
+    return F.when(
+        trimmed == F.lit(""),
+        F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(F.array().cast("array<string>")),
+    ).otherwise(F.split(trimmed, " ", -1))
+
+
 def _split_space_rule(line: Column) -> Column:
-    trimmed = F.rtrim(line, F.lit(" "))
-    return (
-        F.when(line == F.lit(""), F.array(F.lit("")))
-        .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, " ", -1))
-    )
+    return tokens_of_trimmed(line, trim_trailing_spaces(line))
 
 
 def space_rule_tokens(line) -> Column:

@@ -15,9 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.tokens import comma_rule_tokens, space_rule_tokens
+from lexicount.functions.tokens import tokens_of_trimmed, trim_trailing_spaces
 
-RULES = {"space": space_rule_tokens, "comma": comma_rule_tokens}
+RULES = ("space", "comma")
 
 
 def tokenize(
@@ -28,12 +28,24 @@ def tokenize(
     with_pos: bool = False,
     word_col: str = "word",
 ) -> DataFrame:
-    """Explode lines into words; with ``with_pos`` also the 0-based ``pos``."""
-    tokens = RULES[rule](F.col(line_col))
+    """Explode lines into words; with ``with_pos`` also the 0-based ``pos``.
+
+    The comma replacement and the trimmed line are projected once before the
+    split, so each is computed once per line.
+    """
+    if rule not in RULES:
+        raise ValueError(f"unknown tokenizer rule {rule!r}")
     keep = list(keep)
+    line = F.col(line_col)
+    if rule == "comma":
+        df = df.select(*keep, F.translate(line, ",", " ").alias("_line"))
+    else:
+        df = df.select(*keep, line.alias("_line"))
+    staged = df.select(*keep, "_line", trim_trailing_spaces(F.col("_line")).alias("_trimmed"))
+    tokens = tokens_of_trimmed(F.col("_line"), F.col("_trimmed"))
     if with_pos:
-        return df.select(*keep, F.posexplode(tokens).alias("pos", word_col))
-    return df.select(*keep, F.explode(tokens).alias(word_col))
+        return staged.select(*keep, F.posexplode(tokens).alias("pos", word_col))
+    return staged.select(*keep, F.explode(tokens).alias(word_col))
 
 
 def tokenize_space(df: DataFrame, line_col: str = "line", keep: Iterable[str] = (), with_pos: bool = False) -> DataFrame:
