@@ -123,3 +123,20 @@ def language_from_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_naive_bayes(docs, words.where(held_out).select("doc_id", "word"), model, labels).select(
         "doc_id", "lang", "predicted"
     )
+
+
+DOCUMENT_FREQUENCY_SQL = (
+    f"SELECT word, count(DISTINCT doc_id)::BIGINT AS n_docs, count(*)::BIGINT AS cnt FROM ({_DOC_WORDS}) GROUP BY word"
+)
+
+
+def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word, the documents holding it and its total count: ``(word, n_docs, cnt)``.
+
+    Counting per ``(doc_id, word)`` first keeps the second aggregation to one
+    row per document and word, however frequent the word.
+    """
+    per_doc = _doc_counts(spark, data_dir, keys=["doc_id"])
+    return per_doc.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.sum("cnt").cast("bigint").alias("cnt")
+    )

@@ -7,7 +7,7 @@ normalization forms matter) and the empty word is a word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.operators import buckets, counts, ranking, sketches, stats
@@ -242,8 +242,7 @@ def token_stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_by_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per UTC arrival day: ``(day, word, cnt)``."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int"))
-    lines = text_lines(spark, data_dir).where(F.col("line").isNotNull()).select(day.alias("day"), "line")
+    lines = text_lines(spark, data_dir).where(F.col("line").isNotNull()).select(_arrival_day().alias("day"), "line")
     c = counts.count_words(tokenize(lines, keep=["day"]), keys=["day"])
     return c.select("day", "word", "cnt")
 
@@ -333,3 +332,62 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = 0.001,
 def approx_word_frequency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles 0.5, 0.9, 0.99, 0.999 of word counts: ``(q, cnt)``."""
     return sketches.approx_count_quantiles(_word_counts(spark, data_dir))
+
+
+# Cleaned counts and vocabulary growth ----------------------------------------------------
+
+DEDUPLICATED_WORD_COUNT_SQL = (
+    "SELECT count(*)::BIGINT AS cnt, word FROM ("
+    + sql.space_words("(SELECT DISTINCT file_id, line_no, line FROM text_lines)", "")
+    + ") GROUP BY word"
+)
+VOCABULARY_GROWTH_BY_DAY_SQL = """
+WITH w AS (
+  SELECT word, min(day) AS first_day FROM (
+    """ + sql.space_words(
+    "(SELECT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day FROM text_lines)", "day"
+) + """) GROUP BY word),
+d AS (SELECT DISTINCT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day FROM text_lines WHERE line IS NOT NULL),
+n AS (SELECT first_day AS day, count(*) AS new_words FROM w GROUP BY first_day)
+SELECT d.day, coalesce(n.new_words, 0)::BIGINT AS new_words,
+       (sum(coalesce(n.new_words, 0)) OVER (ORDER BY d.day))::BIGINT AS vocabulary
+FROM d LEFT JOIN n USING (day)
+"""
+
+
+def deduplicated_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space-rule counts with re-delivered copies counted once: ``(cnt, word)``.
+
+    Rows equal in ``(file_id, line_no)`` are copies of one line; the
+    de-duplication shuffles on that key, which spreads a hot file over its
+    line numbers.
+    """
+    unique_lines = (
+        text_lines(spark, data_dir)
+        .where(F.col("line").isNotNull())
+        .select("file_id", "line_no", "line")
+        .dropDuplicates(["file_id", "line_no"])
+    )
+    return counts.key_by_count(counts.count_words(tokenize(unique_lines)))
+
+
+def _arrival_day():
+    return F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int"))
+
+
+def vocabulary_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day: words first seen that day and the vocabulary so far.
+
+    ``(day, new_words, vocabulary)``, one row per day with any non-NULL line.
+    Each word's first day is one aggregation keyed by word; the running sum
+    then runs over one row per day, a table bounded by the calendar span.
+    """
+    base = text_lines(spark, data_dir).where(F.col("line").isNotNull()).select(_arrival_day().alias("day"), "line")
+    first_seen = tokenize(base, keep=["day"]).groupBy("word").agg(F.min("day").alias("day"))
+    new_per_day = first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
+    days = base.select("day").distinct()
+    per_day = days.join(new_per_day, "day", "left").select(
+        "day", F.coalesce("new_words", F.lit(0)).cast("bigint").alias("new_words")
+    )
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select("day", "new_words", F.sum("new_words").over(running).cast("bigint").alias("vocabulary"))

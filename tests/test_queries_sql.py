@@ -34,6 +34,9 @@ PAIRS = {
     "write_tuple_text": (lines.write_tuple_text, lines.WRITE_TUPLE_TEXT_SQL),
     "write_tsv_overwrite": (lines.write_tsv_overwrite, lines.WRITE_TSV_OVERWRITE_SQL),
     "append_text_crlf": (lines.append_text_crlf, lines.APPEND_TEXT_CRLF_SQL),
+    "deduplicated_word_count": (lines.deduplicated_word_count, lines.DEDUPLICATED_WORD_COUNT_SQL),
+    "vocabulary_growth_by_day": (lines.vocabulary_growth_by_day, lines.VOCABULARY_GROWTH_BY_DAY_SQL),
+    "document_frequency": (documents.document_frequency, documents.DOCUMENT_FREQUENCY_SQL),
     "split_text_column_lines": (documents.split_text_column_lines, documents.SPLIT_TEXT_COLUMN_LINES_SQL),
     "word_count_documents": (documents.word_count_documents, documents.WORD_COUNT_DOCUMENTS_SQL),
     "word_count_ranked_documents": (documents.word_count_ranked_documents, documents.WORD_COUNT_RANKED_DOCUMENTS_SQL),
