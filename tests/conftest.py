@@ -65,7 +65,7 @@ def rows_of_sql(con, statement):
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(statement).fetchall()), key=repr)
 
 
-def lines_df(spark, lines, extra=None):
+def lines_df(spark, lines):
     """A ``(file_id, line_no, line)`` DataFrame of the given lines."""
     rows = [(1, i, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "file_id bigint, line_no bigint, line string")

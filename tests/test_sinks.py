@@ -77,7 +77,7 @@ def test_append_crlf_keeps_earlier_files(spark, tmp_path):
     after = {n: open(os.path.join(out, n), "rb").read() for n in os.listdir(out) if n.startswith("part-")}
     assert all(after[n] == b for n, b in before.items())
     assert len(after) > len(before)
-    assert b"".join(before.values()) == b"a b\r\nc\r\r\n"
+    assert b"".join(before[n] for n in sorted(before)) == b"a b\r\nc\r\r\n"
     back = sorted(r.value for r in spark.read.text(out).collect())
     assert back == sorted(["a b", "c", "", "d", ""])
 
