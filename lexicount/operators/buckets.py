@@ -29,11 +29,14 @@ def sort_within_buckets(bucketed: DataFrame, n: int = 2, with_pos: bool = True)
     With ``with_pos`` each row gets its 1-based place in its bucket, read off
     the sorted partition itself (no further shuffle).
     """
-    laid_out = bucketed.repartitionById(n, F.col("bucket")).sortWithinPartitions(
-        utf16_sort_key("word").desc()
+    # The key is a column, computed once per row rather than per comparison.
+    laid_out = (
+        bucketed.select("bucket", "word", "cnt", utf16_sort_key("word").alias("_key"))
+        .repartitionById(n, F.col("bucket"))
+        .sortWithinPartitions(F.col("_key").desc())
     )
     if not with_pos:
-        return laid_out
+        return laid_out.select("bucket", "word", "cnt")
     return laid_out.select(
         "bucket",
         (F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK)) + 1).alias("pos"),
