@@ -7,15 +7,19 @@ normalization forms matter) and the empty word is a word.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.operators import buckets, counts, ranking, sketches, stats
 from lexicount.operators.tokenize import tokenize
-from lexicount.functions.formats import tsv_line, tuple_line
+from lexicount import sinks
 from lexicount.functions.tokens import space_rule_tokens
 from lexicount.plans import sql
+from lexicount.session import scratch_path
 from lexicount.sources.tables import read_table
+from lexicount.sources.text import read_tsv_text, read_tuple_text
 
 DEFAULT_TOP_N = 10
 DEFAULT_BUCKETS = 2
@@ -294,19 +298,39 @@ WRITE_TSV_OVERWRITE_SQL = f"SELECT word, cnt, word || chr(9) || cnt::VARCHAR AS
 APPEND_TEXT_CRLF_SQL = "SELECT file_id, line_no, line FROM text_lines WHERE line IS NOT NULL"
 
 
-def write_tuple_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts rendered as ``(cnt,word)`` lines: ``(cnt, word, line)``."""
-    return _word_counts(spark, data_dir).select("cnt", "word", tuple_line().alias("line"))
+def write_tuple_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write word counts as ``(cnt,word)`` lines to a new folder and read them back.
+
+    ``output`` defaults to a fresh folder under the checkpoint folder; an
+    existing folder makes the write fail untouched.  Returns ``(cnt, word, line)``
+    as parsed from the written files.
+    """
+    target = output or scratch_path(spark, "tuple-text")
+    sinks.write_tuple_text(_word_counts(spark, data_dir), target)
+    return read_tuple_text(spark, target)
 
 
-def write_tsv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts rendered as ``word<TAB>cnt`` lines: ``(word, cnt, line)``."""
-    return _word_counts(spark, data_dir).select("word", "cnt", tsv_line().alias("line"))
+def write_tsv_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace a folder with ``word<TAB>cnt`` lines and read them back: ``(word, cnt, line)``.
 
+    The target is refused before anything is deleted when it equals or lies
+    inside the input table.
+    """
+    target = output or scratch_path(spark, "tsv-text")
+    source = os.path.join(data_dir, "text_lines.parquet")
+    sinks.write_tsv_overwrite(_word_counts(spark, data_dir), target, inputs=[source])
+    return read_tsv_text(spark, target)
 
-def append_text_crlf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines an append writes, one per non-NULL row: ``(file_id, line_no, line)``."""
-    return text_lines(spark, data_dir).where(F.col("line").isNotNull()).select("file_id", "line_no", "line")
+
+def append_text_crlf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append every non-NULL line, CRLF-terminated, as new files of a folder.
+
+    Returns the appended rows ``(file_id, line_no, line)``.
+    """
+    target = output or scratch_path(spark, "crlf-text")
+    rows = text_lines(spark, data_dir).where(F.col("line").isNotNull()).select("file_id", "line_no", "line")
+    sinks.append_text_crlf(rows, target)
+    return rows
 
 
 # Estimates ------------------------------------------------------------------------------

@@ -87,3 +87,32 @@ def scan_files_as_lines(spark: SparkSession, paths: str | Iterable[str]) -> Data
     """
     files = spark.read.format("binaryFile").load(split_paths(paths))
     return lines_of_raw_bytes(files.select("path", "content"), keep=["path"])
+
+
+TUPLE_LINE = r"(?s)^\(([0-9]+),(.*)\)\z"
+TSV_LINE = r"(?s)^(.*)\t([0-9]+)\z"
+
+
+def _written_lines(spark: SparkSession, path: str) -> DataFrame:
+    # Count lines end at LF only; a word may hold a CR.
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
+def read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``(cnt,word)`` lines back: ``(cnt, word, line)``; the word runs to the final ``)``."""
+    lines = _written_lines(spark, path).where(F.col("line").rlike(TUPLE_LINE))
+    return lines.select(
+        F.regexp_extract("line", TUPLE_LINE, 1).cast("bigint").alias("cnt"),
+        F.regexp_extract("line", TUPLE_LINE, 2).alias("word"),
+        "line",
+    )
+
+
+def read_tsv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``word<TAB>cnt`` lines back, split at the last tab: ``(word, cnt, line)``."""
+    lines = _written_lines(spark, path).where(F.col("line").rlike(TSV_LINE))
+    return lines.select(
+        F.regexp_extract("line", TSV_LINE, 1).alias("word"),
+        F.regexp_extract("line", TSV_LINE, 2).cast("bigint").alias("cnt"),
+        "line",
+    )
