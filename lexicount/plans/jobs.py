@@ -106,3 +106,23 @@ def incremental_totals(totals: DataFrame, cutoff, output: str) -> None:
     spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("errorifexists").text(
         os.path.join(output, "cutoff")
     )
+
+
+def quarantine_count_lines(outputs: DataFrame, runs: DataFrame, parsed_output: str, quarantine_output: str) -> None:
+    """Split saved count lines into parsed counts and quarantined lines.
+
+    Parsed lines go to ``parsed_output`` as Parquet ``(run_id, part_name,
+    line_no, word, cnt)``; lines that fail their run's format go, whole and
+    unchanged, to ``quarantine_output`` as Parquet with their run's job and
+    status.  Both targets must not exist yet.  One classification pass feeds
+    both writes through a checkpoint, so the lines are parsed once.
+    """
+    from lexicount.operators.saved import LINE_KEY, classify_count_lines
+    from lexicount.session import checkpoint_root
+
+    checkpoint_root(outputs.sparkSession)
+    classified = classify_count_lines(outputs, runs).checkpoint(eager=True)
+    classified.where("parsed").select(*LINE_KEY, "word", "cnt").write.mode("errorifexists").parquet(parsed_output)
+    classified.where(~F.col("parsed")).select(*LINE_KEY, "job", "status", "line").write.mode(
+        "errorifexists"
+    ).parquet(quarantine_output)

@@ -77,3 +77,16 @@ def test_merge_saved_counts_uses_each_folders_last_success(spark):
     assert winners == [("/out/a", 2), ("/out/b", 3), ("/out/c", 7)]
     got = dict((r.word, r.cnt) for r in saved.merge_saved_counts(outputs, runs).collect())
     assert got == {"a,b": 12, "": 3 + 4, "(p)": 7, "a\tb": 12, "seven": 2}
+
+
+def test_quarantine_job_writes_both_sides(spark, tmp_path):
+    from lexicount.plans.jobs import quarantine_count_lines
+
+    outputs, runs = _tables(spark)
+    good, bad = str(tmp_path / "parsed"), str(tmp_path / "quarantine")
+    quarantine_count_lines(outputs, runs, good, bad)
+    parsed = spark.read.parquet(good)
+    held = spark.read.parquet(bad)
+    distinct = outputs.dropDuplicates(["run_id", "part_name", "line_no"]).count()
+    assert parsed.count() + held.count() == distinct
+    assert held.count() == saved.malformed_count_lines(outputs, runs).count()
