@@ -61,7 +61,9 @@ def classify_count_lines(outputs: DataFrame, runs: DataFrame) -> DataFrame:
 
     Columns: run_id, part_name, line_no, job, status, line, parsed, cnt, word.
     """
-    distinct_lines = outputs.select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
+    # Rows equal in the line key are exact copies, so a hash distinct on the
+    # whole row drops them without sorting.
+    distinct_lines = outputs.select(*LINE_KEY, "line").distinct()
     parsed = _parsed(with_run(distinct_lines, runs))
     return parsed.withColumnRenamed("_ok", "parsed")
 

@@ -382,15 +382,15 @@ FROM d LEFT JOIN n USING (day)
 def deduplicated_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space-rule counts with re-delivered copies counted once: ``(cnt, word)``.
 
-    Rows equal in ``(file_id, line_no)`` are copies of one line; the
-    de-duplication shuffles on that key, which spreads a hot file over its
-    line numbers.
+    Rows equal in ``(file_id, line_no)`` are exact copies of one line, so a
+    hash distinct on the row drops them; it shuffles on the whole row, which
+    spreads a hot file over its line numbers.
     """
     unique_lines = (
         text_lines(spark, data_dir)
         .where(F.col("line").isNotNull())
         .select("file_id", "line_no", "line")
-        .dropDuplicates(["file_id", "line_no"])
+        .distinct()
     )
     return counts.key_by_count(counts.count_words(tokenize(unique_lines)))
 
