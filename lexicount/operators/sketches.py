@@ -16,7 +16,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,36 +39,53 @@ def approx_distinct_words(words: DataFrame, keys: Iterable[str] = (), rsd: float
     return words.agg(est)
 
 
-def _truncate(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep counters above the (k+1)-th largest, minus it."""
-    if len(counts) <= k:
-        return counts
-    threshold = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - threshold
-    return reduced[reduced > 0]
-
-
-def _local_summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        n_tokens = 0
-        for pdf in batches:
-            words = pdf["word"]
-            n_tokens += len(words)
-            batch_counts = words.value_counts(dropna=True).astype("int64")
-            summary = _truncate(summary.add(batch_counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame(
-            {
-                "word": pd.array(list(summary.index) + [None], dtype=object),
-                "cnt": list(summary.to_numpy(dtype="int64")) + [n_tokens],
-                "is_total": [False] * len(summary) + [True],
-            }
+# Arrow batches of tokens are merged into the running summary once this many
+# counter rows are pending, which bounds a task's memory.
+_MERGE_ROWS = 1_000_000
+
+
+def _merge_and_truncate(parts: list, k: int) -> pa.Table:
+    """Sum counters per word, then apply the Misra-Gries reduction to k counters."""
+    grouped = pa.concat_tables(parts).group_by("word").aggregate([("cnt", "sum")])
+    table = grouped.select(["word", "cnt_sum"]).rename_columns(["word", "cnt"])
+    if table.num_rows <= k:
+        return table
+    order = pc.array_sort_indices(table["cnt"], order="descending")
+    threshold = table["cnt"].take(order.slice(k, 1))[0].as_py()
+    reduced = pc.subtract(table["cnt"], threshold)
+    keep = pc.greater(reduced, 0)
+    return pa.table({"word": table["word"].filter(keep), "cnt": reduced.filter(keep)})
+
+
+def _local_summaries(k: int, merge_rows: int):
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = pa.table({"word": pa.array([], pa.string()), "cnt": pa.array([], pa.int64())})
+        pending, pending_rows, n_tokens = [], 0, 0
+        for batch in batches:
+            words = batch.column(0)
+            n_tokens += len(words) - words.null_count
+            vc = pc.value_counts(words.drop_null())
+            part = pa.table({"word": vc.field("values"), "cnt": vc.field("counts")})
+            pending.append(part)
+            pending_rows += part.num_rows
+            if pending_rows >= merge_rows:
+                summary = _merge_and_truncate([summary, *pending], k)
+                pending, pending_rows = [], 0
+        summary = _merge_and_truncate([summary, *pending], k)
+        n = summary.num_rows
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.concat_arrays([summary["word"].combine_chunks(), pa.array([None], pa.string())]),
+                pa.concat_arrays([summary["cnt"].combine_chunks(), pa.array([n_tokens], pa.int64())]),
+                pa.array([False] * n + [True]),
+            ],
+            names=["word", "cnt", "is_total"],
         )
 
     return summarize
 
 
-def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
+def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001, merge_rows: int = _MERGE_ROWS) -> DataFrame:
     """Words holding at least ``phi`` of all tokens, with estimated counts.
 
     Every word with count >= phi*N is returned and none below (phi-eps)*N;
@@ -76,8 +94,8 @@ def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) ->
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
     k = math.ceil(1 / eps)
-    local = words.select("word").mapInPandas(
-        _local_summaries(k), "word string, cnt bigint, is_total boolean"
+    local = words.select("word").mapInArrow(
+        _local_summaries(k, merge_rows), "word string, cnt bigint, is_total boolean"
     )
     # At most k + 1 rows per task; written to the shared checkpoint folder
     # so the three reads below do not re-run the token scan.

@@ -31,6 +31,21 @@ def test_heavy_hitters_against_brute_force(spark):
     assert all(abs(got[w] - exact[w]) <= eps * n for w in got)
 
 
+def test_heavy_hitters_with_many_small_merges(spark):
+    words = _words(spark, 11, 30000)
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    try:
+        got = {r.word: r.est_cnt for r in heavy_hitters(df, 0.02, 0.005, merge_rows=300).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    exact = Counter(words)
+    n = len(words)
+    assert {w for w, c in exact.items() if c >= 0.02 * n} <= set(got)
+    assert not [w for w in got if exact[w] < 0.015 * n]
+    assert all(abs(got[w] - exact[w]) <= 0.005 * n for w in got)
+
+
 def test_distinct_and_quantiles(spark):
     words = _words(spark, 5)
     df = spark.createDataFrame([(w,) for w in words], "word string")
