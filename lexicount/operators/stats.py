@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.tokens import space_rule_tokens
+from lexicount.functions.tokens import tokens_of_trimmed
 
 
 def count_histogram(counts: DataFrame) -> DataFrame:
@@ -23,34 +23,33 @@ def bucket_sizes(bucketed: DataFrame) -> DataFrame:
 def token_stats(lines: DataFrame, key: str = "file_id", line_col: str = "line") -> DataFrame:
     """Per ``key``: rows, non-NULL lines, space-rule tokens and distinct words.
 
-    One scan: every row explodes into its tokens plus one marker entry (a
-    NULL word) that carries the row itself.  The first aggregation on
-    ``(key, word)`` sums tokens per word and rows per key in one pass (the
-    marker group is pre-aggregated in every task, so a hot key is harmless);
-    the second folds each key's vocabulary into the four figures.
+    One scan: ``posexplode_outer`` yields one row per token, or one row with a
+    NULL word for a line without tokens, so exactly one row per input line
+    has position 0 or NULL; that row carries the line's row and line counts.
+    The first aggregation on ``(key, word)`` is pre-aggregated in every task,
+    so a hot key is harmless; the second folds each key's vocabulary into the
+    four figures.
     """
-    entry = "struct<word:string,is_row:int,is_line:int>"
-    tokens = F.transform(
-        F.coalesce(space_rule_tokens(F.col(line_col)), F.array().cast("array<string>")),
-        lambda w: F.struct(w.alias("word"), F.lit(0).alias("is_row"), F.lit(0).alias("is_line")),
+    staged = lines.select(
+        key,
+        F.col(line_col).isNotNull().cast("int").alias("_is_line"),
+        F.col(line_col).alias("_line"),
+        F.rtrim(F.col(line_col), F.lit(" ")).alias("_trimmed"),
     )
-    marker = F.array(
-        F.struct(
-            F.lit(None).cast("string").alias("word"),
-            F.lit(1).alias("is_row"),
-            F.col(line_col).isNotNull().cast("int").alias("is_line"),
-        )
+    exploded = staged.select(
+        key,
+        "_is_line",
+        F.posexplode_outer(tokens_of_trimmed(F.col("_line"), F.col("_trimmed"))).alias("pos", "word"),
     )
-    entries = lines.select(key, F.explode(F.concat(tokens.cast(f"array<{entry}>"), marker)).alias("e"))
-    per_word = entries.groupBy(key, F.col("e.word").alias("word")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("e.is_row").alias("rows"),
-        F.sum("e.is_line").alias("lines"),
+    first = F.coalesce(F.col("pos") == 0, F.lit(True)).cast("int")
+    per_word = exploded.groupBy(key, "word").agg(
+        F.count("word").alias("n"),
+        F.sum(first).alias("rows"),
+        F.sum(first * F.col("_is_line")).alias("lines"),
     )
-    is_word = F.col("word").isNotNull()
     return per_word.groupBy(key).agg(
-        F.sum(F.when(~is_word, F.col("rows")).otherwise(0)).cast("bigint").alias("n_rows"),
-        F.sum(F.when(~is_word, F.col("lines")).otherwise(0)).cast("bigint").alias("n_lines"),
-        F.sum(F.when(is_word, F.col("n")).otherwise(0)).cast("bigint").alias("n_tokens"),
-        F.count(F.when(is_word, F.lit(1))).cast("bigint").alias("n_words"),
+        F.sum("rows").cast("bigint").alias("n_rows"),
+        F.sum("lines").cast("bigint").alias("n_lines"),
+        F.sum("n").cast("bigint").alias("n_tokens"),
+        F.count("word").cast("bigint").alias("n_words"),
     )
