@@ -78,7 +78,7 @@ def _glob_regex(entry: str) -> str:
     return "".join(out)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_run_input_files(spark, scale):
     job_runs = pq.read_table(f"{data_dir(scale)}/job_runs.parquet").to_pylist()
     manifest = pq.read_table(f"{data_dir(scale)}/source_files.parquet").to_pylist()

@@ -81,3 +81,12 @@ def test_flagship_totals(spark):
     assert len(rows) == 26506
     assert sum(r.cnt for r in rows) == 83587
     assert (rows[0].cnt, rows[0].word) == (4366, "")
+
+
+def test_unsafe_outputs_on_larger_logs(spark):
+    # The larger run log holds runs whose output lies inside their input.
+    d = data_dir("sf0.1")
+    con = duck("sf0.1")
+    got = rows_of(runs.check_output_paths(spark, d))
+    assert len(got) > 0
+    assert got == rows_of_sql(con, runs.CHECK_OUTPUT_PATHS_SQL)
