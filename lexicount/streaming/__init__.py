@@ -9,11 +9,13 @@ count.
 """
 
 from lexicount.streaming.counts import (
+    daily_counts,
     hourly_counts,
     latest_report,
     published_totals,
     running_top_n,
     running_word_counts,
+    start_daily_word_count,
     start_folder_word_count,
     start_hourly_word_count,
     start_running_top_n,
@@ -23,6 +25,8 @@ from lexicount.streaming.counts import (
 )
 
 __all__ = [
+    "daily_counts",
+    "start_daily_word_count",
     "hourly_counts",
     "latest_report",
     "published_totals",
