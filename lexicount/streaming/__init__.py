@@ -5,7 +5,8 @@ so a restarted query resumes with no row lost or counted twice.  Each
 micro-batch publishes its changed rows to ``<output>/batch_id=<n>``; a
 re-run batch overwrites its own folder, which keeps publishing idempotent.
 Counts only grow, so the current value of a key is its largest published
-count.
+count.  The running top-N report advances a frontier of the words that can
+still be in it, so a batch costs its changed counts, not the vocabulary.
 """
 
 from lexicount.streaming.counts import (
