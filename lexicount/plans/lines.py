@@ -415,3 +415,11 @@ def vocabulary_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return per_day.select("day", "new_words", F.sum("new_words").over(running).cast("bigint").alias("vocabulary"))
+
+
+TOP_N_PER_INGEST_DAY_SQL = sql.top_n_distinct(WORD_COUNT_BY_INGEST_DAY_SQL, DEFAULT_TOP_N, "day")
+
+
+def top_n_per_ingest_day(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Per UTC arrival day, the n highest distinct word counts: ``(day, cnt, word)``."""
+    return ranking.top_n_distinct(word_count_by_ingest_day(spark, data_dir), n, keys=["day"])

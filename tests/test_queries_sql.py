@@ -31,6 +31,7 @@ PAIRS = {
     "word_count_by_ingest_day": (lines.word_count_by_ingest_day, lines.WORD_COUNT_BY_INGEST_DAY_SQL),
     "word_count_by_dataset": (lines.word_count_by_dataset, lines.WORD_COUNT_BY_DATASET_SQL),
     "top_n_per_dataset": (lines.top_n_per_dataset, lines.TOP_N_PER_DATASET_SQL),
+    "top_n_per_ingest_day": (lines.top_n_per_ingest_day, lines.TOP_N_PER_INGEST_DAY_SQL),
     "write_tuple_text": (lines.write_tuple_text, lines.WRITE_TUPLE_TEXT_SQL),
     "write_tsv_overwrite": (lines.write_tsv_overwrite, lines.WRITE_TSV_OVERWRITE_SQL),
     "append_text_crlf": (lines.append_text_crlf, lines.APPEND_TEXT_CRLF_SQL),
