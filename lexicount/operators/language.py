@@ -20,41 +20,51 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexicount.session import checkpoint_root
+
 MAX_LABELS = 10_000
 
 
-def train_naive_bayes(doc_words: DataFrame, label_col: str = "lang", alpha: float = 1.0):
-    """Fit on ``(doc_id, <label_col>, word)`` rows of labelled documents.
+def train_naive_bayes(doc_words: DataFrame, docs: DataFrame, label_col: str = "lang", alpha: float = 1.0):
+    """Fit on ``(doc_id, <label_col>, word)`` tokens of the training documents.
 
-    Returns ``(model, labels)``: ``model`` is ``(label, word, gain)`` and
-    ``labels`` a list of ``(label, log_prior, log_unseen)`` (a small table,
-    bounded by ``MAX_LABELS``).
+    ``docs`` holds one ``(doc_id, <label_col>)`` row per training document
+    (documents without tokens count toward the priors).  The per-label word
+    counts are written once to the checkpoint folder, and the vocabulary
+    size and label totals are read from that table, so the training text is
+    tokenized once.  Returns ``(model, labels)``: ``model`` is
+    ``(label, word, gain)`` and ``labels`` a list of
+    ``(label, log_prior, log_unseen)``, bounded by ``MAX_LABELS``.
     """
-    labelled = doc_words.where(F.col(label_col).isNotNull()).select(
-        "doc_id", F.col(label_col).alias("label"), "word"
-    )
-    per_word = labelled.groupBy("label", "word").agg(F.count(F.lit(1)).alias("c"))
-    model = per_word.select(
-        "label", "word", (F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain")
+    checkpoint_root(doc_words.sparkSession)
+    labelled = doc_words.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("label"), "word")
+    per_word = labelled.groupBy("label", "word").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    vocab = per_word.select("word").distinct().count()
+    tokens = dict(
+        (r["label"], r["t"])
+        for r in per_word.groupBy("label").agg(F.sum("c").alias("t")).limit(MAX_LABELS + 1).collect()
     )
-    vocab = labelled.agg(F.countDistinct("word").alias("v")).first()["v"] or 0
-    stats = (
-        labelled.groupBy("label")
-        .agg(F.count(F.lit(1)).alias("t"), F.countDistinct("doc_id").alias("d"))
+    doc_counts = (
+        docs.where(F.col(label_col).isNotNull())
+        .groupBy(F.col(label_col).alias("label"))
+        .agg(F.count(F.lit(1)).alias("d"))
         .limit(MAX_LABELS + 1)
         .collect()
     )
-    if len(stats) > MAX_LABELS:
+    if len(doc_counts) > MAX_LABELS or len(tokens) > MAX_LABELS:
         raise ValueError("too many labels for a naive Bayes model")
-    n_docs = sum(r["d"] for r in stats)
+    n_docs = sum(r["d"] for r in doc_counts)
     labels = [
         (
             r["label"],
             math.log(r["d"] / n_docs),
-            math.log(alpha / (r["t"] + alpha * vocab)),
+            math.log(alpha / (tokens.get(r["label"], 0) + alpha * vocab)),
         )
-        for r in stats
+        for r in doc_counts
     ]
+    model = per_word.select(
+        "label", "word", (F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain")
+    )
     return model, labels
 
 
@@ -67,7 +77,10 @@ def predict_naive_bayes(docs: DataFrame, doc_words: DataFrame, model: DataFrame,
     """
     if not labels:
         raise ValueError("model has no labels")
-    per_doc_word = doc_words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    # Both uses below share this aggregation's shuffle.
+    per_doc_word = doc_words.where(F.col("word").isNotNull()).groupBy("doc_id", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     sparse = (
         per_doc_word.join(model, "word")
         .groupBy("doc_id", "label")

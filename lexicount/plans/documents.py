@@ -118,8 +118,9 @@ def language_from_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = document_lines(spark, data_dir, keep=("doc_id", "lang"))
     words = tokenize(lines, keep=["doc_id", "lang"])
     held_out = F.pmod(F.col("doc_id"), F.lit(HOLDOUT_MODULUS)) == 0
-    model, labels = train_naive_bayes(words.where(~held_out), "lang")
-    docs = documents(spark, data_dir).where(held_out).select("doc_id", "lang")
+    table = documents(spark, data_dir).select("doc_id", "lang")
+    model, labels = train_naive_bayes(words.where(~held_out), table.where(~held_out), "lang")
+    docs = table.where(held_out)
     return predict_naive_bayes(docs, words.where(held_out).select("doc_id", "word"), model, labels).select(
         "doc_id", "lang", "predicted"
     )
