@@ -10,6 +10,7 @@ still be in it, so a batch costs its changed counts, not the vocabulary.
 """
 
 from lexicount.streaming.counts import (
+    compact_published,
     daily_counts,
     hourly_counts,
     latest_report,
@@ -26,6 +27,7 @@ from lexicount.streaming.counts import (
 )
 
 __all__ = [
+    "compact_published",
     "daily_counts",
     "start_daily_word_count",
     "hourly_counts",
