@@ -75,7 +75,7 @@ def read_text_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     """
     df = spark.read.text(split_paths(paths))
     return df.select(
-        F.input_file_name().alias("path"), F.make_valid_utf8(F.col("value")).alias("line")
+        F.col("_metadata.file_path").alias("path"), F.make_valid_utf8(F.col("value")).alias("line")
     )
 
 
