@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.functions.lines import decode_text_bytes, split_lines
+from lexicount.functions.lines import drop_bom, split_stripped, strip_final_break, valid_utf8
 
 
 def split_paths(paths: str | Iterable[str]) -> list[str]:
@@ -32,6 +32,15 @@ def split_paths(paths: str | Iterable[str]) -> list[str]:
     return out
 
 
+def _explode_lines(df: DataFrame, keep: list, line_no_col: str, line_col: str) -> DataFrame:
+    # `_text` is projected first and its stripped form next, so each is
+    # computed once per row before the split.
+    staged = df.select(*keep, "_text", strip_final_break(F.col("_text")).alias("_stripped"))
+    return staged.select(
+        *keep, F.posexplode(split_stripped(F.col("_text"), F.col("_stripped"))).alias(line_no_col, line_col)
+    )
+
+
 def lines_of_text_column(
     df: DataFrame,
     text_col: str = "text",
@@ -45,9 +54,7 @@ def lines_of_text_column(
     empty or NULL text has none.  ``keep`` columns are carried along.
     """
     keep = list(keep)
-    return df.select(
-        *keep, F.posexplode(split_lines(F.col(text_col))).alias(line_no_col, line_col)
-    )
+    return _explode_lines(df.select(*keep, F.col(text_col).alias("_text")), keep, line_no_col, line_col)
 
 
 def lines_of_raw_bytes(
@@ -59,12 +66,10 @@ def lines_of_raw_bytes(
 ) -> DataFrame:
     """Decode file bytes as UTF-8 (BOM dropped, invalid bytes to U+FFFD) into lines."""
     keep = list(keep)
-    return df.select(
-        *keep,
-        F.posexplode(split_lines(decode_text_bytes(F.col(content_col)))).alias(
-            line_no_col, line_col
-        ),
-    ).withColumn(line_no_col, F.col(line_no_col).cast("bigint"))
+    decoded = df.select(*keep, valid_utf8(F.col(content_col)).alias("_raw"))
+    text = decoded.select(*keep, drop_bom(F.col("_raw")).alias("_text"))
+    lines = _explode_lines(text, keep, line_no_col, line_col)
+    return lines.withColumn(line_no_col, F.col(line_no_col).cast("bigint"))
 
 
 def read_text_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
