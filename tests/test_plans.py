@@ -1,5 +1,7 @@
 """Physical plans: work stays in the JVM, scans are pruned, top-N is bounded."""
 
+import re
+
 from lexicount.plans import documents, lines
 from tests.conftest import data_dir
 
@@ -43,3 +45,16 @@ def test_bucket_layout_uses_direct_partition_ids(spark, capsys):
     plan = _plan(lines.sort_within_buckets(spark, data_dir("sf0.001")), capsys)
     assert "hashpartitioning(bucket" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_per_file_counts_shuffle_on_file_and_word(spark, capsys):
+    # A file holding a large share of all rows still spreads over its words.
+    plan = _plan(lines.word_count_per_file(spark, data_dir("sf0.001")), capsys)
+    assert re.search(r"hashpartitioning\(file_id#\d+L, word#\d+", plan)
+    assert "partial_count" in plan
+
+
+def test_dataset_counts_broadcast_the_manifest_before_counting(spark, capsys):
+    plan = _plan(lines.word_count_by_dataset(spark, data_dir("sf0.001")), capsys)
+    assert "BroadcastHashJoin" in plan
+    assert re.search(r"hashpartitioning\(dataset#\d+, word#\d+", plan)
