@@ -6,7 +6,9 @@
     python -m lexicount top-n INPUT [--n N] [--output OUTPUT]
     python -m lexicount generate OUTPUT [--lines N] [--seed S]
 
-INPUT is a file, a folder, a glob or comma-separated paths.  The session
+INPUT is a file, a folder, a glob or comma-separated paths of text files;
+with ``--text-column COL`` it names Parquet tables whose COL holds texts,
+which are split into lines first.  The session
 comes from ``spark-submit`` or the environment (``--master`` picks one).
 """
 
@@ -17,11 +19,13 @@ import sys
 
 from lexicount.plans import jobs
 from lexicount.session import build_session
+from lexicount.sources.text import read_table_text_lines
 
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lexicount", description="Word-frequency jobs on Spark.")
     p.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    p.add_argument("--text-column", default=None, help="read INPUT as Parquet tables and split this column into lines")
     sub = p.add_subparsers(dest="command", required=True)
     for name, help_text in [
         ("ranked-count", "count space- or comma-separated words, most frequent first, as (cnt,word) lines"),
@@ -48,14 +52,17 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session(args.master)
+    lines = None
+    if args.text_column and args.command != "generate":
+        lines = read_table_text_lines(spark, args.input, args.text_column)
     if args.command == "ranked-count":
-        jobs.ranked_word_count(spark, args.input, args.output)
+        jobs.ranked_word_count(spark, args.input, args.output, lines=lines)
     elif args.command == "plain-count":
-        jobs.plain_word_count(spark, args.input, args.output)
+        jobs.plain_word_count(spark, args.input, args.output, lines=lines)
     elif args.command == "bucket-count":
-        jobs.bucketed_word_count(spark, args.input, args.output, n=args.buckets)
+        jobs.bucketed_word_count(spark, args.input, args.output, n=args.buckets, lines=lines)
     elif args.command == "top-n":
-        report = jobs.top_n_job(spark, args.input, n=args.n, output=args.output)
+        report = jobs.top_n_job(spark, args.input, n=args.n, output=args.output, lines=lines)
         if args.output is None:
             # A report holds at most N rows, so printing it from the driver is bounded.
             for row in report.orderBy("pos").toLocalIterator():

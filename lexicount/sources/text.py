@@ -121,3 +121,9 @@ def read_tsv_text(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract("line", TSV_LINE, 2).cast("bigint").alias("cnt"),
         "line",
     )
+
+
+def read_table_text_lines(spark: SparkSession, paths: str | Iterable[str], text_col: str) -> DataFrame:
+    """Lines of a text column of Parquet tables at ``paths``: ``(line_no, line)``."""
+    table = spark.read.parquet(*split_paths(paths)).select(text_col)
+    return lines_of_text_column(table, text_col)
