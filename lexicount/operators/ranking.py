@@ -107,7 +107,8 @@ def merge_top_n_rounds(summaries: DataFrame, n: int, summary_col: str, checkpoin
         if r % checkpoint_every == 0:
             checkpoint_root(current.sparkSession)
             current = current.checkpoint(eager=True)
-    return current.select("cnt", "word")
+    # With a single summary no round runs; the last merge still bounds it to n rows.
+    return top_n_distinct(current.select("cnt", "word"), n)
 
 
 def top_k_words(counts: DataFrame, k: int = 5) -> DataFrame:

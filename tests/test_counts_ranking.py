@@ -96,3 +96,10 @@ def test_global_position_is_dense_and_ordered(spark):
     pos = ranking.with_global_position(c, ranking.rank_order()).collect()
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert sorted((r.pos, r.word, r.cnt) for r in pos) == [(i + 1, w, n) for i, (w, n) in enumerate(ordered)]
+
+
+def test_merge_rounds_of_one_full_table_is_its_top_n(spark):
+    rows = [(7, f"w{i}", i % 6 + 1) for i in range(30)]
+    pool = spark.createDataFrame(rows, "sid bigint, word string, cnt bigint")
+    got = sorted(map(tuple, ranking.merge_top_n_rounds(pool, 3, "sid").collect()))
+    assert got == sorted(map(tuple, ranking.top_n_distinct(pool.select("word", "cnt"), 3).collect()))
