@@ -55,39 +55,32 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     )
 
 
-# The chosen top counts are broadcast explicitly when n is at most this.
-BROADCAST_TOP_N = 100_000
-
-
 def top_n_distinct(counts: DataFrame, n: int, keys: Iterable[str] = ()) -> DataFrame:
     """Per group of ``keys`` (or overall), the ``n`` highest distinct counts.
 
     Output ``(*keys, cnt, word)`` with ``word`` the greatest word having that
-    count.  ``n <= 0`` gives no rows.
-
-    The distinct count values are found first with a hash aggregation on
-    ``(*keys, cnt)``; the n highest are kept (overall with a bounded
-    ``TakeOrderedAndProject``, per group with a rank filter that Spark runs as
-    a partial top-N before the shuffle and a final one after it).  Only the
-    count rows holding a chosen value are then joined back and reduced to
-    their greatest word, so the vocabulary is never sorted.  Group keys match
-    null-safely, so a NULL group is a group of its own.
+    count.  ``n <= 0`` gives no rows.  A NULL group is a group of its own.
+
+    One aggregation on ``(*keys, cnt)`` keeps the greatest word per count.
+    Its partial step runs in every task before the shuffle, so only one row
+    per distinct count, group and task moves, never the count rows
+    themselves.  Overall, a bounded ``TakeOrderedAndProject`` then keeps n
+    rows; per group, a rank filter that Spark runs as a partial top-N before
+    the shuffle on ``keys`` and a final one after it.  No side is broadcast,
+    so the plan holds however many groups there are.
     """
     keys = list(keys)
+    per_count = counts.groupBy(*keys, "cnt").agg(F.max("word").alias("word"))
     if n <= 0:
-        return counts.limit(0).select(*keys, "cnt", "word")
-    values = counts.select(*keys, "cnt").distinct()
+        return per_count.limit(0).select(*keys, "cnt", "word")
     if not keys:
-        top = values.orderBy(F.col("cnt").desc()).limit(n)
-        if n <= BROADCAST_TOP_N:
-            top = F.broadcast(top)
-    else:
-        w = Window.partitionBy(*keys).orderBy(F.col("cnt").desc())
-        top = values.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
-    c, t = counts.alias("_c"), top.alias("_t")
-    cond = [F.col(f"_c.{k}").eqNullSafe(F.col(f"_t.{k}")) for k in keys] + [F.col("_c.cnt") == F.col("_t.cnt")]
-    chosen = c.join(t, cond, "left_semi")
-    return chosen.groupBy(*keys, "cnt").agg(F.max("word").alias("word")).select(*keys, "cnt", "word")
+        return per_count.orderBy(F.col("cnt").desc()).limit(n).select("cnt", "word")
+    w = Window.partitionBy(*keys).orderBy(F.col("cnt").desc())
+    return (
+        per_count.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= n)
+        .select(*keys, "cnt", "word")
+    )
 
 
 def merge_top_n(summaries: DataFrame, n: int) -> DataFrame:
