@@ -76,6 +76,27 @@ def test_top_n_of_group_top_n_equals_top_n(spark):
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, direct.collect()))
 
 
+def test_top_n_per_group_matches_brute_force(spark):
+    # A NULL group, tied counts, a group with fewer distinct counts than n,
+    # and words that differ only past the first code point or by case.
+    rows = [
+        (None, "b", 3), (None, "a", 3), (None, "z", 1),
+        ("x", "aa", 5), ("x", "ab", 5), ("x", "B", 4), ("x", "b", 2), ("x", "", 2), ("x", "c", 1),
+        ("y", "é", 7), ("y", "e", 7), ("y", "f", 6), ("y", "g", 5), ("y", "h", 4),
+    ]
+    c = spark.createDataFrame(rows, "g string, word string, cnt bigint").repartition(3)
+    n = 3
+    expected = []
+    for g in {r[0] for r in rows}:
+        best = {}
+        for gg, w, k in rows:
+            if gg == g:
+                best[k] = max(best.get(k, w), w)
+        expected += [(g, k, best[k]) for k in sorted(best, reverse=True)[:n]]
+    got = ranking.top_n_distinct(c, n, keys=["g"]).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
 def test_merge_rounds_equals_single_merge(spark):
     # Summary ids with gaps, one summary on its own, and ties across summaries.
     rows = []
