@@ -95,11 +95,17 @@ def merge_top_n_rounds(summaries: DataFrame, n: int, summary_col: str, checkpoin
     each round halves them, so summaries 2k and 2k+1 merge (a missing partner
     leaves a summary unchanged), and after ceil(log2(range)) rounds one
     summary is left.  A merge keeps the ``n`` highest distinct counts, so no
-    intermediate summary exceeds ``n`` rows.  Lineage is cut every few rounds.
+    intermediate summary exceeds ``n`` rows.
+
+    The pool is written once to the checkpoint folder before its id range is
+    read, so the input behind the summaries (a full scan and count) runs
+    once; lineage is cut again every few rounds.
     """
     pool = summaries.select(F.col(summary_col).cast("bigint").alias("_sid"), "cnt", "word")
     if n <= 0:
         return pool.limit(0).select("cnt", "word")
+    checkpoint_root(pool.sparkSession)
+    pool = pool.checkpoint(eager=True)
     bounds = pool.agg(F.min("_sid").alias("lo"), F.max("_sid").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return pool.limit(0).select("cnt", "word")
