@@ -35,6 +35,16 @@ def test_top_n_per_group_limits_before_shuffle(spark, capsys):
     assert "Partial" in plan
 
 
+def test_top_n_moves_only_partial_per_count_rows(spark, capsys):
+    # The greatest word per count is pre-aggregated in every task, and no
+    # side is broadcast, so the plan does not depend on the number of groups.
+    for df in (lines.top_n_frequencies(spark, data_dir("sf0.001")), lines.top_n_per_file(spark, data_dir("sf0.001"))):
+        plan = _plan(df, capsys)
+        assert "partial_max(word" in plan
+        assert "BroadcastExchange" not in plan
+        assert "BroadcastHashJoin" not in plan
+
+
 def test_documents_prune_to_text(spark, capsys):
     plan = _plan(documents.word_count_documents(spark, data_dir("sf0.001")), capsys)
     assert "ReadSchema: struct<text:string>" in plan
