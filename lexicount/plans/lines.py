@@ -251,7 +251,9 @@ def word_count_by_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("day", "word", "cnt")
 
 
-MANIFEST_BROADCAST_ROWS = 2_000_000
+# Largest file manifest broadcast to every executor: about 10 MB of
+# (file_id, dataset) rows, Spark's own default broadcast size.
+MANIFEST_BROADCAST_ROWS = 250_000
 
 
 def _file_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
