@@ -3,9 +3,11 @@
 A text table stored as one or two large row groups is scanned by one or two
 tasks, and everything fused into that scan stage (splitting lines,
 tokenizing, the map side of counting) runs there too.  When a scan yields
-fewer partitions than the cluster has task slots, a round-robin repartition
-spreads the rows first.  Inputs that are already well split are left alone,
-so at large scale no extra shuffle of raw text is added.
+fewer than half as many partitions as the cluster has task slots, a
+round-robin repartition spreads the rows first.  Inputs that already keep
+at least half the slots busy are left alone: shuffling all raw text to gain
+less than 2x parallelism would cost more than it saves, and at large scale
+no extra shuffle of raw text is added.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from pyspark.sql import DataFrame
 
 
 def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer than ``min_partitions``."""
+    """Repartition ``df`` round-robin to ``min_partitions`` (default: the task
+    slots) when it has fewer than half that many partitions."""
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if 2 * df.rdd.getNumPartitions() <= target:
         return df.repartition(target)
     return df

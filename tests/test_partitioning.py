@@ -1,0 +1,14 @@
+"""Input spreading: only scans that leave most task slots idle are reshuffled."""
+
+from lexicount.operators.partitioning import spread_if_narrow
+
+
+def test_narrow_input_is_spread_and_wide_input_left_alone(spark):
+    one = spark.range(100).coalesce(1)
+    assert spread_if_narrow(one, 8).rdd.getNumPartitions() == 8
+    four = spark.range(100).repartition(4)
+    assert spread_if_narrow(four, 8).rdd.getNumPartitions() == 8
+    five = spark.range(100).repartition(5)
+    assert spread_if_narrow(five, 8) is five
+    spread = spread_if_narrow(one, 8)
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
