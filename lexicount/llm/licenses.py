@@ -101,9 +101,10 @@ def find_licenses(
             found = [finder.find(line) for line in batch["notice"]]
             hits = batch[[f is not None for f in found]]
             found = [f for f in found if f]
-            yield hits.assign(
-                license=[f[0] for f in found], saving=[f[1] for f in found], differing=[f[2] for f in found]
-            )[["doc_id", "line_no", "license", "saving", "differing", "notice"]]
+            if found:
+                yield hits.assign(
+                    license=[f[0] for f in found], saving=[f[1] for f in found], differing=[f[2] for f in found]
+                )[["doc_id", "line_no", "license", "saving", "differing", "notice"]]
 
     kind = docs.schema[id_col].dataType.simpleString()
     lines = docs.where(F.col(text_col).rlike(CUE)).select(
