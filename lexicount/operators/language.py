@@ -9,8 +9,8 @@ a label is
 
 with N_d its token count, T_label the label's token count, V the training
 vocabulary and c the word's count under the label.  Scoring is an equi-join
-of document words with the model on the word (no document-by-label cross
-product), then one aggregation per document picks the best label.
+of document words with the model on the word, never of documents with all
+labels; then one aggregation per document picks the best label.
 """
 
 from __future__ import annotations
@@ -22,90 +22,77 @@ from pyspark.sql import functions as F
 
 from lexicount.session import checkpoint_root
 
-MAX_LABELS = 10_000
-
 
 def train_naive_bayes(doc_words: DataFrame, docs: DataFrame, label_col: str = "lang", alpha: float = 1.0):
     """Fit on ``(doc_id, <label_col>, word)`` tokens of the training documents.
 
     ``docs`` holds one ``(doc_id, <label_col>)`` row per training document
     (documents without tokens count toward the priors).  The per-label word
-    counts are written once to the checkpoint folder, and the vocabulary
-    size and label totals are read from that table, so the training text is
-    tokenized once.  Returns ``(model, labels)``: ``model`` is
-    ``(label, word, gain)`` and ``labels`` a list of
-    ``(label, log_prior, log_unseen)``, bounded by ``MAX_LABELS``.
+    counts are written once to the checkpoint folder, and everything else is
+    read from that table, so the training text is tokenized once.  Returns the
+    tables ``model`` (``label, word, gain``) and ``labels`` (``label, log_prior,
+    log_unseen``); any number of labels will do.
     """
     checkpoint_root(doc_words.sparkSession)
     labelled = doc_words.where(F.col(label_col).isNotNull()).select(F.col(label_col).alias("label"), "word")
     per_word = labelled.groupBy("label", "word").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     vocab = per_word.select("word").distinct().count()
-    tokens = dict(
-        (r["label"], r["t"])
-        for r in per_word.groupBy("label").agg(F.sum("c").alias("t")).limit(MAX_LABELS + 1).collect()
-    )
-    doc_counts = (
-        docs.where(F.col(label_col).isNotNull())
-        .groupBy(F.col(label_col).alias("label"))
+    known = docs.where(F.col(label_col).isNotNull())
+    n_docs = known.count()
+    tokens = per_word.groupBy("label").agg(F.sum("c").alias("t"))
+    labels = (
+        known.groupBy(F.col(label_col).alias("label"))
         .agg(F.count(F.lit(1)).alias("d"))
-        .limit(MAX_LABELS + 1)
-        .collect()
-    )
-    if len(doc_counts) > MAX_LABELS or len(tokens) > MAX_LABELS:
-        raise ValueError("too many labels for a naive Bayes model")
-    n_docs = sum(r["d"] for r in doc_counts)
-    labels = [
-        (
-            r["label"],
-            math.log(r["d"] / n_docs),
-            math.log(alpha / (tokens.get(r["label"], 0) + alpha * vocab)),
+        .join(tokens, "label", "left")
+        .select(
+            "label",
+            F.log(F.col("d") / n_docs).alias("log_prior"),
+            F.log(alpha / (F.coalesce("t", F.lit(0)) + alpha * vocab)).alias("log_unseen"),
         )
-        for r in doc_counts
-    ]
+        .checkpoint(eager=True)
+    )
     model = per_word.select(
         "label", "word", (F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain")
     )
     return model, labels
 
 
-def predict_naive_bayes(docs: DataFrame, doc_words: DataFrame, model: DataFrame, labels) -> DataFrame:
+def predict_naive_bayes(docs: DataFrame, doc_words: DataFrame, model: DataFrame, labels: DataFrame) -> DataFrame:
     """Best label per document of ``docs``: adds ``predicted``.
 
     ``docs`` has one row per document (``doc_id`` plus any columns to keep);
     ``doc_words`` its ``(doc_id, word)`` tokens.  Documents without tokens get
     the most likely label a priori.
+
+    A document is scored for the labels that share words with it.  For all
+    other labels only its length counts, so the best of them is found once per
+    distinct length.  Matching words never lower a score, which makes it safe to
+    let that label compete even if it shares words.
     """
-    if not labels:
-        raise ValueError("model has no labels")
     # Both uses below share this aggregation's shuffle.
     per_doc_word = doc_words.where(F.col("word").isNotNull()).groupBy("doc_id", "word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    sparse = (
-        per_doc_word.join(model, "word")
-        .groupBy("doc_id", "label")
-        .agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
-    )
     sizes = per_doc_word.groupBy("doc_id").agg(F.sum("n").alias("n_tokens"))
-    label_table = F.array(
-        *[
-            F.struct(F.lit(lbl).alias("label"), F.lit(prior).alias("prior"), F.lit(unseen).alias("unseen"))
-            for lbl, prior, unseen in labels
-        ]
-    )
-    base = (
-        docs.join(sizes, "doc_id", "left")
-        .select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), F.explode(label_table).alias("m"))
-        .select(
-            "doc_id",
-            F.col("m.label").alias("label"),
-            (F.col("m.prior") + F.col("n_tokens") * F.col("m.unseen")).alias("base"),
-        )
+    sized = docs.select("doc_id").join(sizes, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")
     )
-    scored = base.join(sparse, ["doc_id", "label"], "left").select(
-        "doc_id", "label", (F.col("base") + F.coalesce("gain", F.lit(0.0))).alias("score")
+    base = F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen")
+    by_length = (
+        sized.select("n_tokens")
+        .distinct()
+        .crossJoin(labels)
+        .groupBy("n_tokens")
+        .agg(F.max(F.struct(base.alias("score"), "label")).alias("best"))
     )
-    best = scored.groupBy("doc_id").agg(
-        F.max_by("label", F.struct("score", "label")).alias("predicted")
+    unmatched = sized.join(by_length, "n_tokens").select("doc_id", "best")
+    matched = (
+        per_doc_word.join(model, "word")
+        .groupBy("doc_id", "label")
+        .agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
+        .join(labels, "label")
+        .join(sized, "doc_id")
+        .select("doc_id", F.struct((base + F.col("gain")).alias("score"), "label").alias("best"))
     )
-    return docs.join(best, "doc_id", "left")
+    best = matched.union(unmatched).groupBy("doc_id").agg(F.max("best").alias("best"))
+    return docs.join(best.select("doc_id", F.col("best.label").alias("predicted")), "doc_id", "left")

@@ -91,14 +91,13 @@ def merge_top_n(summaries: DataFrame, n: int) -> DataFrame:
 def merge_top_n_rounds(summaries: DataFrame, n: int, summary_col: str, checkpoint_every: int = 4) -> DataFrame:
     """Tree-reduce per-key top-N summaries pairwise, round by round.
 
-    Summary ids are offsets of the integer ``summary_col`` from its minimum;
-    each round halves them, so summaries 2k and 2k+1 merge (a missing partner
-    leaves a summary unchanged), and after ceil(log2(range)) rounds one
-    summary is left.  A merge keeps the ``n`` highest distinct counts, so no
+    Summaries are numbered without gaps in the order of ``summary_col``; each
+    round halves the numbers, so summaries 2k and 2k+1 merge, and after
+    ceil(log2(number of summaries)) rounds one is left.  A merge keeps the ``n`` highest distinct counts, so no
     intermediate summary exceeds ``n`` rows.
 
-    The pool is written once to the checkpoint folder before its id range is
-    read, so the input behind the summaries (a full scan and count) runs
+    The pool is written once to the checkpoint folder before its ids are
+    numbered, so the input behind the summaries (a full scan and count) runs
     once; lineage is cut again every few rounds.
     """
     pool = summaries.select(F.col(summary_col).cast("bigint").alias("_sid"), "cnt", "word")
@@ -106,12 +105,9 @@ def merge_top_n_rounds(summaries: DataFrame, n: int, summary_col: str, checkpoin
         return pool.limit(0).select("cnt", "word")
     checkpoint_root(pool.sparkSession)
     pool = pool.checkpoint(eager=True)
-    bounds = pool.agg(F.min("_sid").alias("lo"), F.max("_sid").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return pool.limit(0).select("cnt", "word")
-    span = bounds["hi"] - bounds["lo"]
-    rounds = span.bit_length()
-    current = pool.select((F.col("_sid") - F.lit(bounds["lo"])).alias("_sid"), "cnt", "word")
+    ids = with_global_position(pool.select("_sid").distinct(), [F.col("_sid")], "_place").checkpoint()
+    rounds = max(ids.count() - 1, 0).bit_length()
+    current = pool.join(ids, "_sid").select((F.col("_place") - 1).alias("_sid"), "cnt", "word")
     for r in range(1, rounds + 1):
         paired = current.select(F.shiftright("_sid", 1).alias("_sid"), "cnt", "word")
         current = top_n_distinct(paired, n, keys=["_sid"])

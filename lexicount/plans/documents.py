@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lexicount.operators import buckets, counts, ranking
 from lexicount.operators.language import predict_naive_bayes, train_naive_bayes
-from lexicount.operators.partitioning import spread_if_narrow
 from lexicount.operators.tokenize import tokenize
 from lexicount.plans import sql
 from lexicount.sources.tables import read_table
@@ -27,13 +26,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def document_lines(spark: SparkSession, data_dir: str, keep=("doc_id", "lang", "source")) -> DataFrame:
+def document_lines(
+    spark: SparkSession, data_dir: str, keep=("doc_id", "lang", "source"), partitions: int | None = None
+) -> DataFrame:
     """One row per line: ``(*keep, line_no, line)``.
 
-    The table may be stored in few large row groups; its rows are spread
-    over the cluster's task slots before splitting when the scan is narrow.
+    A table stored in a few large row groups is read by as few tasks; give
+    ``partitions`` to deal its rows out to more before splitting.
     """
-    docs = spread_if_narrow(documents(spark, data_dir).select(*keep, "text"))
+    docs = documents(spark, data_dir).select(*keep, "text")
+    docs = docs.repartition(partitions) if partitions else docs
     return lines_of_text_column(docs, "text", keep=keep)
 
 

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.operators import buckets, counts, ranking
-from lexicount.operators.paths import assert_output_outside_inputs
 from lexicount.operators.tokenize import tokenize
 from lexicount.sinks.text import append_text_crlf, write_report, write_tsv_overwrite, write_tuple_text
 from lexicount.sources.corpus import generate_corpus, generated_lines
@@ -56,8 +55,6 @@ def plain_word_count(spark: SparkSession, inputs, output: str, lines: DataFrame
 
 def bucketed_word_count(spark: SparkSession, inputs, output: str, n: int = 2, lines: DataFrame | None = None) -> DataFrame:
     """Count space-rule words into n bucket files replacing ``output``."""
-    if inputs is not None:
-        assert_output_outside_inputs(output, split_paths(inputs))
     c = counts.count_words(tokenize(_lines(spark, inputs, lines)))
     laid_out = buckets.sort_within_buckets(buckets.assign_hash_bucket(c, n), n, with_pos=False)
     return write_tsv_overwrite(laid_out, output, split_paths(inputs) if inputs is not None else ())
@@ -118,7 +115,7 @@ def generated_run_files(runs: DataFrame, path_of, threads: int = RUN_WRITE_THREA
 def incremental_totals(totals: DataFrame, cutoff, output: str) -> None:
     """Write resumed totals as ``(cnt,word)`` lines plus a record of the cutoff.
 
-    The totals go to ``output/counts``; ``output/cutoff.json`` records the
+    The totals go to ``output/counts``; the text folder ``output/cutoff`` records the
     cutoff, so a rerun can show which arrivals the totals include.
     """
     write_tuple_text(counts.key_by_count(totals), os.path.join(output, "counts"))

@@ -19,7 +19,7 @@ from lexicount.functions.tokens import space_rule_tokens
 from lexicount.plans import sql
 from lexicount.session import scratch_path
 from lexicount.sources.tables import read_table
-from lexicount.sources.text import read_tsv_text, read_tuple_text
+from lexicount.sources.text import read_tuple_text
 
 DEFAULT_TOP_N = 10
 DEFAULT_BUCKETS = 2
@@ -251,41 +251,15 @@ def word_count_by_ingest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("day", "word", "cnt")
 
 
-# Largest file manifest broadcast to every executor: about 10 MB of
-# (file_id, dataset) rows, Spark's own default broadcast size.
-MANIFEST_BROADCAST_ROWS = 250_000
-
-
-def _file_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "source_files").select("file_id", "dataset")
-
-
 def word_count_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per dataset of the file manifest: ``(dataset, word, cnt)``.
 
-    A manifest of at most ``MANIFEST_BROADCAST_ROWS`` files is broadcast and
-    joined to the lines before counting (no shuffle of text).  A larger one
-    is joined to the per-file counts instead, which are far smaller than the
-    lines; that join is skew-safe because a hot file's rows spread over its
-    vocabulary.
+    Words are counted per file first; the manifest joins those counts, which are
+    far smaller than the lines.  A hot file's counts spread over its vocabulary.
     """
-    datasets = _file_datasets(spark, data_dir)
-    n_files = datasets.count()
-    if n_files <= MANIFEST_BROADCAST_ROWS:
-        lines = (
-            text_lines(spark, data_dir)
-            .where(F.col("line").isNotNull())
-            .select("file_id", "line")
-            .join(F.broadcast(datasets), "file_id", "left")
-        )
-        return counts.count_words(tokenize(lines, keep=["dataset"]), keys=["dataset"]).select(
-            "dataset", "word", "cnt"
-        )
-    per_file = word_count_per_file(spark, data_dir)
-    joined = per_file.join(datasets, "file_id", "left")
-    return counts.sum_by_word(joined.select("dataset", "word", "cnt"), keys=["dataset"]).select(
-        "dataset", "word", "cnt"
-    )
+    datasets = read_table(spark, data_dir, "source_files").select("file_id", "dataset")
+    joined = word_count_per_file(spark, data_dir).join(datasets, "file_id", "left")
+    return counts.sum_by_word(joined.select("dataset", "word", "cnt"), keys=["dataset"]).select("dataset", "word", "cnt")
 
 
 def top_n_per_dataset(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -313,15 +287,14 @@ def write_tuple_text(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def write_tsv_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace a folder with ``word<TAB>cnt`` lines and read them back: ``(word, cnt, line)``.
+    """Replace a folder with ``word<TAB>cnt`` lines; returns the written rows ``(word, cnt, line)``.
 
     The target is refused before anything is deleted when it equals or lies
     inside the input table.
     """
     target = output or scratch_path(spark, "tsv-text")
     source = os.path.join(data_dir, "text_lines.parquet")
-    sinks.write_tsv_overwrite(_word_counts(spark, data_dir), target, inputs=[source])
-    return read_tsv_text(spark, target)
+    return sinks.write_tsv_overwrite(_word_counts(spark, data_dir), target, inputs=[source])
 
 
 def append_text_crlf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -18,15 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.functions.lines import drop_bom, split_stripped, strip_final_break, valid_utf8
+from lexicount.operators.paths import split_path_list
 
 
 def split_paths(paths: str | Iterable[str]) -> list[str]:
     """A path list from one string of comma-separated paths or an iterable."""
-    if isinstance(paths, str):
-        items = paths.split(",")
-    else:
-        items = [p for path in paths for p in path.split(",")]
-    out = [p.strip() for p in items if p.strip()]
+    out = [p for path in ([paths] if isinstance(paths, str) else paths) for p in split_path_list(path)]
     if not out:
         raise ValueError("no input path given")
     return out

@@ -124,3 +124,11 @@ def test_merge_rounds_of_one_full_table_is_its_top_n(spark):
     pool = spark.createDataFrame(rows, "sid bigint, word string, cnt bigint")
     got = sorted(map(tuple, ranking.merge_top_n_rounds(pool, 3, "sid").collect()))
     assert got == sorted(map(tuple, ranking.top_n_distinct(pool.select("word", "cnt"), 3).collect()))
+
+
+def test_merge_rounds_follow_the_number_of_summaries(spark):
+    ids = [-(1 << 62), 5, 1 << 40, 1 << 62]
+    rows = [(i, 10 * n + k, f"w{n}{k}") for n, i in enumerate(ids) for k in range(3)]
+    pool = spark.createDataFrame(rows, "file_id bigint, cnt bigint, word string")
+    merged = ranking.merge_top_n_rounds(pool, 4, "file_id")
+    assert sorted(r.cnt for r in merged.collect()) == [22, 30, 31, 32]

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexicount.operators.paths import (
-    assert_output_outside_inputs,
+    assert_safe_target,
     path_base,
     resolve_run_inputs,
     unsafe_output_runs,
 )
+from lexicount.plans.jobs import bucketed_word_count
+from lexicount.sources.text import read_text_files
 
 JOBS = ("ranked_count", "plain_count", "bucket_count")
 
@@ -45,12 +47,49 @@ def test_unsafe_outputs(spark):
     assert got == [1, 2, 3, 8]
 
 
-def test_python_side_check_agrees():
-    assert_output_outside_inputs("/data/input2", ["/data/in"])
-    with pytest.raises(ValueError):
-        assert_output_outside_inputs("/data/in/out", ["/x,/data/in/"])
-    with pytest.raises(ValueError):
-        assert_output_outside_inputs("/data/in", ["/data/in/*.txt"])
+def test_root_inputs_hold_every_absolute_output(spark):
+    rows = [(1, "plain_count", "/", "/out", None), (2, "plain_count", "/*", "/out", None), (3, "plain_count", ",", "/out", None)]
+    runs = spark.createDataFrame(rows, "run_id bigint, job string, input_path string, output_path string, status string")
+    assert sorted(r.run_id for r in unsafe_output_runs(runs, JOBS).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("folder", ["my dir", "plain"])
+@pytest.mark.parametrize("target", ["{0}", "file:{0}/sub", "{0}/../{1}/./sub", "{0}/.."])
+def test_unsafe_targets_leave_every_file_intact(spark, tmp_path, folder, target):
+    source = tmp_path / folder
+    (source / "sub").mkdir(parents=True)
+    (source / "a.txt").write_text("one two\n")
+    (source / "sub" / "b.txt").write_text("three\n")
+    lines = spark.read.text(str(source / "a.txt")).withColumnRenamed("value", "line")
+    output = target.format(source, folder)
+    for inputs, given in ((str(source), None), (None, lines)):
+        if given is None or not target.endswith("sub"):
+            with pytest.raises(ValueError):
+                bucketed_word_count(spark, inputs, output, lines=given)
+    assert (source / "a.txt").read_text() == "one two\n"
+    assert (source / "sub" / "b.txt").read_text() == "three\n"
+
+
+def test_targets_beside_and_under_root_inputs(spark, tmp_path):
+    counts = spark.createDataFrame([("a", 1)], "word string, cnt bigint")
+    assert_safe_target(counts, str(tmp_path / "input2"), [str(tmp_path / "input")])
+    for root in ("/", "/*"):
+        with pytest.raises(ValueError):
+            assert_safe_target(counts, str(tmp_path / "out"), [root])
+
+
+def test_brace_globs(spark, tmp_path):
+    for name in ("a", "b", "c"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "x.txt").write_text(name + "\n")
+    read = lambda paths: sorted(r.line for r in read_text_files(spark, paths).collect())
+    assert read(f"{tmp_path}/{{a,b}}/*.txt") == ["a", "b"]
+    assert read(f"{tmp_path}/{{a,b}}/*.txt,{tmp_path}/c") == ["a", "b", "c"]
+    start = datetime.datetime(2026, 3, 1)
+    runs = spark.createDataFrame([(1, "plain_count", "/in/{a,b}/*.txt,/in/d|e", start)], "run_id bigint, job string, input_path string, started_at timestamp")
+    files = [(i, f"/in/{name}", start) for i, name in enumerate(["a/x.txt", "b/x.txt", "c/x.txt", "d|e"])]
+    landed = spark.createDataFrame(files, "file_id bigint, path string, created_at timestamp")
+    assert sorted(r.file_id for r in resolve_run_inputs(runs, landed).collect()) == [0, 1, 3]
 
 
 def test_resolve_run_inputs(spark):

@@ -64,17 +64,6 @@ def test_per_file_counts_shuffle_on_file_and_word(spark, capsys):
     assert "partial_count" in plan
 
 
-def test_dataset_counts_broadcast_the_manifest_before_counting(spark, capsys):
+def test_dataset_counts_join_the_manifest_after_counting_per_file(spark, capsys):
     plan = _plan(lines.word_count_by_dataset(spark, data_dir("sf0.001")), capsys)
-    assert "BroadcastHashJoin" in plan
-    assert re.search(r"hashpartitioning\(dataset#\d+, word#\d+", plan)
-
-
-def test_dataset_counts_beyond_the_broadcast_bound_join_per_file_counts(spark, capsys, monkeypatch):
-    d = data_dir("odd")
-    broadcast = sorted(map(tuple, lines.word_count_by_dataset(spark, d).collect()), key=repr)
-    monkeypatch.setattr(lines, "MANIFEST_BROADCAST_ROWS", 0)
-    df = lines.word_count_by_dataset(spark, d)
-    plan = _plan(df, capsys)
     assert re.search(r"hashpartitioning\(file_id#\d+L?, word#\d+", plan)
-    assert sorted(map(tuple, df.collect()), key=repr) == broadcast

@@ -89,3 +89,8 @@ def test_generator_job_appends(spark, tmp_path):
     data = b"".join(_read_parts(out))
     assert data.count(b"\r\n") == 10
     assert all(line.endswith(b" ") for line in data.split(b"\r\n")[:-1])
+
+
+def test_leading_bom_word_survives_the_overwrite(spark, tmp_path):
+    counts = spark.createDataFrame([("﻿a", 2)], "word string, cnt bigint")
+    assert [tuple(r) for r in write_tsv_overwrite(counts, str(tmp_path / "out")).collect()] == [("﻿a", 2, "﻿a\t2")]

@@ -81,3 +81,14 @@ def test_language_prediction_accuracy(spark):
     big = pred[pred["n"] >= 20]
     assert len(big) > 0
     assert (big["lang"] == big["predicted"]).mean() >= 0.9
+
+
+def test_language_model_takes_more_than_ten_thousand_labels(spark):
+    from lexicount.operators.language import predict_naive_bayes, train_naive_bayes
+
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('l', id) as lang")
+    words = docs.selectExpr("doc_id", "lang", "explode(array(concat('w', doc_id), 'shared')) as word")
+    model, labels = train_naive_bayes(words, docs)
+    asked = spark.createDataFrame([(1, "w77"), (1, "shared"), (2, "w11999")], "doc_id bigint, word string")
+    got = predict_naive_bayes(asked.select("doc_id").distinct(), asked, model, labels)
+    assert {r.doc_id: r.predicted for r in got.collect()} == {1: "l77", 2: "l11999"}
