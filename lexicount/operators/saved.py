@@ -68,26 +68,20 @@ def classify_count_lines(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     return parsed.withColumnRenamed("_ok", "parsed")
 
 
+def _parsed_lines_of(outputs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Parsable lines of ``runs`` (``run_id, job``), each once, after one join with them."""
+    lines = outputs.join(runs.select("run_id", "job"), "run_id").select(*LINE_KEY, "line", "job").distinct()
+    return _parsed(lines).where("_ok").select(*LINE_KEY, "word", "cnt")
+
+
 def read_tuple_counts(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     """Parsed ``(cnt,word)`` lines of ranked and plain runs, any status."""
-    tuple_runs = runs.where(F.col("job").isin(*TUPLE_JOBS))
-    lines = outputs.join(tuple_runs.select("run_id"), "run_id", "left_semi")
-    return (
-        classify_count_lines(lines, tuple_runs)
-        .where("parsed")
-        .select(*LINE_KEY, "cnt", "word")
-    )
+    return _parsed_lines_of(outputs, runs.where(F.col("job").isin(*TUPLE_JOBS))).select(*LINE_KEY, "cnt", "word")
 
 
 def read_tsv_counts(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     """Parsed ``word<TAB>cnt`` lines of bucketed runs, any status."""
-    tsv_runs = runs.where(F.col("job").isin(*TSV_JOBS))
-    lines = outputs.join(tsv_runs.select("run_id"), "run_id", "left_semi")
-    return (
-        classify_count_lines(lines, tsv_runs)
-        .where("parsed")
-        .select(*LINE_KEY, "word", "cnt")
-    )
+    return _parsed_lines_of(outputs, runs.where(F.col("job").isin(*TSV_JOBS)))
 
 
 def malformed_count_lines(outputs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -101,32 +95,28 @@ def malformed_count_lines(outputs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def parsed_counts(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     """All parsable count lines of counting runs: ``(run_id, part_name, line_no, word, cnt)``."""
-    counting = runs.where(F.col("job").isin(*COUNTING_JOBS))
-    lines = outputs.join(counting.select("run_id"), "run_id", "left_semi")
-    return classify_count_lines(lines, counting).where("parsed").select(*LINE_KEY, "word", "cnt")
+    return _parsed_lines_of(outputs, runs.where(F.col("job").isin(*COUNTING_JOBS)))
 
 
 def latest_succeeded_runs(runs: DataFrame) -> DataFrame:
     """Per output folder, the succeeded counting run that wrote it last.
 
     Later starts win, ties go to the larger run_id; earlier runs into the
-    folder were overwritten.  One row per folder: ``(output_path, run_id)``.
+    folder were overwritten.  One row per folder: ``(output_path, run_id, job)``.
     """
     done = runs.where(
         F.col("job").isin(*COUNTING_JOBS)
         & (F.col("status") == "succeeded")
         & F.col("output_path").isNotNull()
     )
-    return done.groupBy("output_path").agg(
-        F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id")
-    )
+    last = F.max_by(F.struct("run_id", "job"), F.struct("started_at", "run_id")).alias("last")
+    return done.groupBy("output_path").agg(last).select("output_path", "last.*")
 
 
 def merge_saved_counts(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     """Current totals: each folder's last succeeded run, parsed, summed per word."""
-    winners = latest_succeeded_runs(runs).select("run_id")
-    lines = outputs.join(winners, "run_id", "left_semi")
-    return parsed_counts(lines, runs).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    lines = _parsed_lines_of(outputs, latest_succeeded_runs(runs))
+    return lines.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
 def latest_count_end(runs: DataFrame):

@@ -380,14 +380,17 @@ def vocabulary_growth_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(day, new_words, vocabulary)``, one row per day with any non-NULL line.
     Each word's first day is one aggregation keyed by word; the running sum
     then runs over one row per day, a table bounded by the calendar span.
+    A NULL word per line, kept apart by day, stands for days without new words.
     """
-    base = text_lines(spark, data_dir).where(F.col("line").isNotNull()).select(_arrival_day().alias("day"), "line")
-    first_seen = tokenize(base, keep=["day"]).groupBy("word").agg(F.min("day").alias("day"))
-    new_per_day = first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
-    days = base.select("day").distinct()
-    per_day = days.join(new_per_day, "day", "left").select(
-        "day", F.coalesce("new_words", F.lit(0)).cast("bigint").alias("new_words")
+    marked = F.concat(F.array(F.lit(None).cast("string")), space_rule_tokens(F.col("line")))
+    words = (
+        text_lines(spark, data_dir)
+        .where(F.col("line").isNotNull())
+        .select(_arrival_day().alias("day"), F.explode(marked).alias("word"))
     )
+    own_day = F.when(F.col("word").isNull(), F.col("day")).alias("own_day")
+    first_seen = words.groupBy("word", own_day).agg(F.min("day").alias("day"))
+    per_day = first_seen.groupBy("day").agg(F.count("word").alias("new_words"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return per_day.select("day", "new_words", F.sum("new_words").over(running).cast("bigint").alias("vocabulary"))
 

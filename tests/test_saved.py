@@ -73,7 +73,7 @@ def test_malformed_lines(spark):
 
 def test_merge_saved_counts_uses_each_folders_last_success(spark):
     outputs, runs = _tables(spark)
-    winners = sorted(tuple(r) for r in saved.latest_succeeded_runs(runs).collect())
+    winners = sorted(tuple(r) for r in saved.latest_succeeded_runs(runs).select("output_path", "run_id").collect())
     assert winners == [("/out/a", 2), ("/out/b", 3), ("/out/c", 7)]
     got = dict((r.word, r.cnt) for r in saved.merge_saved_counts(outputs, runs).collect())
     assert got == {"a,b": 12, "": 3 + 4, "(p)": 7, "a\tb": 12, "seven": 2}
