@@ -10,18 +10,23 @@ a label is
 with N_d its token count, T_label the label's token count, V the training
 vocabulary and c the word's count under the label.  Scoring is an equi-join
 of document words with the model on the word, never of documents with all
-labels; then one aggregation per document picks the best label.
+labels; then one aggregation per document picks the best label.  Common words,
+which nearly every document holds, are spread over several tasks in that join.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicount.session import checkpoint_root
 
+# A word with this share of all training tokens is common, so there are at most 1,000 such words.
+COMMON_SHARE = 0.001
+SPREAD = 32
+
 
 def train_naive_bayes(doc_words: DataFrame, docs: DataFrame, label_col: str = "lang", alpha: float = 1.0):
     """Fit on ``(doc_id, <label_col>, word)`` tokens of the training documents.
@@ -30,7 +35,7 @@ def train_naive_bayes(doc_words: DataFrame, docs: DataFrame, label_col: str = "l
     (documents without tokens count toward the priors).  The per-label word
     counts are written once to the checkpoint folder, and everything else is
     read from that table, so the training text is tokenized once.  Returns the
-    tables ``model`` (``label, word, gain``) and ``labels`` (``label, log_prior,
+    tables ``model`` (``label, word, gain, common``) and ``labels`` (``label, log_prior,
     log_unseen``); any number of labels will do.
     """
     checkpoint_root(doc_words.sparkSession)
@@ -51,8 +56,13 @@ def train_naive_bayes(doc_words: DataFrame, docs: DataFrame, label_col: str = "l
         )
         .checkpoint(eager=True)
     )
+    n_tokens = per_word.agg(F.sum("c")).first()[0] or 0
+    of_word = F.sum("c").over(Window.partitionBy("word"))
     model = per_word.select(
-        "label", "word", (F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain")
+        "label",
+        "word",
+        (F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain"),
+        (of_word >= COMMON_SHARE * n_tokens).alias("common"),
     )
     return model, labels
 
@@ -86,8 +96,13 @@ def predict_naive_bayes(docs: DataFrame, doc_words: DataFrame, model: DataFrame,
         .agg(F.max(F.struct(base.alias("score"), "label")).alias("best"))
     )
     unmatched = sized.join(by_length, "n_tokens").select("doc_id", "best")
+    common = F.broadcast(model.where("common").select("word", "common").distinct())
+    spread = per_doc_word.join(common, "word", "left").withColumn(
+        "turn", F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))).otherwise(0).cast("int")
+    )
+    turns = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
     matched = (
-        per_doc_word.join(model, "word")
+        spread.join(model.select("label", "word", "gain", F.explode(turns).alias("turn")), ["word", "turn"])
         .groupBy("doc_id", "label")
         .agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
         .join(labels, "label")
