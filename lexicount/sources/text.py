@@ -69,16 +69,18 @@ def lines_of_raw_bytes(
     return lines.withColumn(line_no_col, F.col(line_no_col).cast("bigint"))
 
 
+def lines_of_text_files(files: DataFrame) -> DataFrame:
+    """``(path, line)`` of a table or stream that Spark's text reader gives."""
+    return files.select(F.col("_metadata.file_path").alias("path"), F.make_valid_utf8(F.col("value")).alias("line"))
+
+
 def read_text_files(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Lines of text files via Spark's line reader: ``(path, line)``.
 
     The reader splits large files across tasks, ends lines at LF, CR or
     CRLF and skips a UTF-8 byte-order mark; invalid bytes become U+FFFD.
     """
-    df = spark.read.text(split_paths(paths))
-    return df.select(
-        F.col("_metadata.file_path").alias("path"), F.make_valid_utf8(F.col("value")).alias("line")
-    )
+    return lines_of_text_files(spark.read.text(split_paths(paths)))
 
 
 def scan_files_as_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
@@ -111,7 +113,11 @@ def read_tuple_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_tsv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word<TAB>cnt`` lines back, split at the last tab: ``(word, cnt, line)``."""
+    """Read ``word<TAB>cnt`` lines back, split at the last tab: ``(word, cnt, line)``.
+
+    Spark's text reader takes a U+FEFF at the very start of a file for a byte-order
+    mark, so a first word that begins with it comes back without it.
+    """
     lines = _written_lines(spark, path).where(F.col("line").rlike(TSV_LINE))
     return lines.select(
         F.regexp_extract("line", TSV_LINE, 1).alias("word"),
