@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import json
 import os
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,36 +78,16 @@ def generate_corpus_files(spark: SparkSession, output: str, n_lines: int = 5, se
     return corpus
 
 
-# Output folders of generator runs written at the same time.
-RUN_WRITE_THREADS = 8
+def generated_run_files(runs: DataFrame, output: str) -> DataFrame:
+    """Append the lines of all seeded generator runs under ``output``.
 
-
-def generated_run_files(runs: DataFrame, path_of, threads: int = RUN_WRITE_THREADS) -> DataFrame:
-    """Append each seeded generator run's lines to ``path_of(output_path)``.
-
-    ``runs`` holds (run_id, output_path, seed, n_param).  Each output folder
-    is one distributed Spark job; its filter on ``output_path`` reaches the
-    scan of ``runs``, so a job generates only the lines of its own runs.  Up
-    to ``threads`` jobs run at once from driver threads (the folder names
-    are streamed, never held whole); the first failed write is raised.
-    A run without an output folder has nowhere to append and is skipped.
+    ``runs`` holds (run_id, output_path, seed, n_param).  One pass generates and
+    writes all runs; each ``output_path`` has its own folder, named
+    ``output_path=<escaped path>``.  A run without an output path has nowhere to
+    append and is skipped.
     """
-    lines = generated_lines(runs, "seed", "n_param", keep=["run_id", "output_path"])
-
-    def write(output_path: str) -> None:
-        append_text_crlf(lines.where(F.col("output_path") == F.lit(output_path)), path_of(output_path))
-
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        pending = set()
-        folders = runs.where(F.col("output_path").isNotNull()).select("output_path").distinct()
-        for row in folders.toLocalIterator():
-            if len(pending) >= max(1, threads):
-                done, pending = wait(pending, return_when=FIRST_COMPLETED)
-                for f in done:
-                    f.result()
-            pending.add(pool.submit(write, row["output_path"]))
-        for f in pending:
-            f.result()
+    lines = generated_lines(runs.where(F.col("output_path").isNotNull()), "seed", "n_param", keep=["run_id", "output_path"])
+    append_text_crlf(lines, output, keys=["output_path"])
     return lines
 
 
