@@ -4,8 +4,8 @@ Fast similarity sketches propose, exact shingle sets decide:
 
 1. Every text becomes a shingle set, a sketch and a few band keys.  Texts with
    equal sets are one class from here on.
-2. Classes that share a band key with the smallest class of that band, and
-   whose sketches agree in half of their places, form families.
+2. Classes that share a band key, and whose sketches agree in half of their
+   places, form families.
 3. Inside a family all pairs are compared on their full shingle sets.  A large
    family is dealt out in blocks that share a few of its members, and classes
    that stay apart from the family's main group then meet all other blocks.
@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexicount.llm.bucket_links import bucket_links
 from lexicount.llm.components import connected_components
 from lexicount.llm.shingles import mixed, shingle_set, sketches
 from lexicount.session import scratch_path
@@ -83,24 +84,12 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
 
 def candidate_families(classes: DataFrame) -> DataFrame:
     """``id, family`` of all classes (``id, bands, sketch``) that may be near another one."""
-    banded = classes.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    pairs = banded.join(shared.select("band", "low"), "band").where("id <> low").select("id", "low").distinct()
 
-    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, BANDS * ROWS_PER_BAND) for c in ("sketch", "other")
-            )
-            yield batch.loc[(a == b).mean(axis=1) >= 0.5, ["id", "low"]]
-
-    kind = classes.schema["id"].dataType.simpleString()
-    near = (
-        pairs.join(classes.select("id", "sketch"), "id")
-        .join(classes.select(F.col("id").alias("low"), F.col("sketch").alias("other")), "low")
-        .select("id", "low", "sketch", "other")
-        .mapInPandas(alike, f"id {kind}, low {kind}")
-    )
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a == b).mean(axis=1) >= 0.5
+
+    filed = classes.select("id", F.explode("bands").alias("key"))
+    near = bucket_links(filed, classes.select("id", F.col("sketch").alias("code")), alike)
     found = connected_components(near).select(F.col("node").alias("id"), F.col("component").alias("family"))
     return found.union(found.select("family", "family").distinct())
 

@@ -10,7 +10,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexicount.llm import encoding, fingerprints, licenses, mixing, near_duplicates, packing, quality, sharding, token_counts
+from lexicount.llm import (
+    bucket_links,
+    encoding,
+    fingerprints,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+)
+from lexicount.llm.components import connected_components
 from lexicount.llm.shingles import shingle_set, sketches
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -61,6 +73,30 @@ def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch, block):
     assert all(r.kept == (component[i] == i) and r.n_shingles == len(sets[i]) for i, r in got.items())
 
 
+def test_near_pairs_are_found_beside_unrelated_members_of_their_bands(spark):
+    """Made-up sketches: every band also holds an unrelated document with a lower id."""
+    draw = np.random.default_rng(9)
+    sketch = draw.integers(0, 256, (4, 128), dtype=np.uint8)
+    sketch[3] = np.where(np.arange(128) < 100, sketch[2], sketch[3])
+    rows = [(i, list(range(32)), bytearray(sketch[i].tobytes())) for i in range(4)]
+    classes = spark.createDataFrame(rows, "id bigint, bands array<bigint>, sketch binary")
+    assert sorted(map(tuple, near_duplicates.candidate_families(classes).collect())) == [(2, 2), (3, 2)]
+
+
+@pytest.mark.parametrize("block", [4096, 8])
+def test_bucket_links_connect_all_alike_entries(spark, block):
+    draw = np.random.default_rng(10)
+    codes = draw.integers(0, 12, 150)
+    codes[:60] = 3
+    entries = spark.createDataFrame([(i, i % 2, bytearray([c])) for i, c in enumerate(codes.tolist())], "id bigint, key bigint, code binary")
+    links = bucket_links.bucket_links(entries.select("id", "key"), entries.select("id", "code"), lambda a, b: (a == b)[:, 0], block)
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    lowest = {}
+    for i, c in enumerate(codes.tolist()):
+        lowest.setdefault((i % 2, c), i)
+    assert [found.get(i, i) for i in range(150)] == [lowest[i % 2, c] for i, c in enumerate(codes.tolist())]
+
+
 def test_distinct_documents_keep_one_row_per_group(docs):
     kept = near_duplicates.distinct_documents(docs.union(docs))
     assert kept.columns == docs.columns
