@@ -3,9 +3,8 @@
 Each table projects the unit vectors on random directions and rounds every eight
 coordinates to the nearest point of the E8 lattice; the points make the key.  A
 vector is also filed under the neighbouring cells that it lies closest to.
-Vectors that share a key with the first one of its bucket, and are near enough to
-have a common neighbour, form families, inside which all cosines are computed
-exactly, block against block.
+Vectors that share a key, and are near enough to have a common neighbour, form
+families, inside which all cosines are computed exactly, block against block.
 """
 
 from __future__ import annotations
@@ -17,12 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.llm.bucket_links import bucket_links
 from lexicount.llm.components import connected_components
 from lexicount.llm.shingles import mixed
 from lexicount.session import scratch_path
 from lexicount.sources.tables import read_table
 
-TABLES = 20
+TABLES = 40
 POINTS = 2
 SCALE = 1.8
 BLOCK = 2048
@@ -111,33 +111,20 @@ def _keyed(classes: DataFrame) -> DataFrame:
 
 
 def candidate_families(classes: DataFrame, cosine: float) -> DataFrame:
-    """``id, family`` of the vectors that share a bucket with one that may have a common neighbour.
+    """``id, family`` of the vectors that share a bucket and may have a common neighbour.
 
     Two vectors linked to the same third one lie within twice the largest angle;
     vectors in single bytes are exact enough to tell.
     """
     keyed = _keyed(classes).checkpoint()
-    filed = keyed.select("id", F.explode("keys").alias("key"))
-    shared = filed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    pairs = filed.join(shared.select("key", "low"), "key").where("id <> low").select("id", "low").distinct()
     least = np.cos(min(np.pi, 2 * np.arccos(cosine))) - 0.03
 
-    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ok = np.zeros(len(batch), bool)
-            for i, (a, b) in enumerate(zip(batch["coarse"], batch["other"], strict=True)):
-                if len(a) == len(b):
-                    x, y = np.frombuffer(a, np.int8).astype(np.int32), np.frombuffer(b, np.int8).astype(np.int32)
-                    ok[i] = x @ y >= least * 127 * 127
-            yield batch.loc[ok, ["id", "low"]]
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        x, y = a.view(np.int8).astype(np.float32), b.view(np.int8).astype(np.float32)
+        return np.einsum("ij,ij->i", x, y) >= least * 127 * 127
 
-    kind = classes.schema["id"].dataType.simpleString()
-    pairs = (
-        pairs.join(keyed.select("id", "coarse"), "id")
-        .join(keyed.select(F.col("id").alias("low"), F.col("coarse").alias("other")), "low")
-        .select("id", "low", "coarse", "other")
-        .mapInPandas(near, f"id {kind}, low {kind}")
-    )
+    filed = keyed.select("id", F.explode("keys").alias("key"))
+    pairs = bucket_links(filed, keyed.select("id", F.col("coarse").alias("code")), near)
     found = connected_components(pairs).select(F.col("node").alias("id"), F.col("component").alias("family"))
     return found.union(found.select("family", "family").distinct())
 

@@ -50,3 +50,12 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
     assert [got[i].n_links for i in range(96)] == [*near.sum(axis=1), 0, 0, 0, 0]
     assert [got[i].component_id for i in range(96)] == [*lattice.first_reachable(near), 92, 93, 94, 95]
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
+
+
+def test_near_pairs_are_found_beside_unrelated_vectors_of_their_buckets(spark, monkeypatch):
+    """All vectors share every bucket, and the lowest id is unrelated to the near pair."""
+    monkeypatch.setattr(lattice, "lattice_keys", lambda unit: np.zeros((len(unit), 2), np.int64) + np.arange(2))
+    vectors = [*np.eye(4)[:3].tolist(), [0.0, 0.0, 1.0, 0.4]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in lattice.near_vectors(table).collect()}
+    assert got == {0: (0, 0), 1: (0, 1), 2: (1, 2), 3: (1, 2)}
