@@ -3,8 +3,8 @@
 Markup is stripped, which leaves one line per block element.  Text lengths are
 summed over sliding windows of lines; where the sum surges an article begins, and
 where it dives to nothing the article ends.  Page furniture (menus, forms,
-adverts and the like) leaves empty lines, so it separates text outside an
-article and vanishes inside one.
+adverts and the like) is left out.  A class, id or role that sounds like furniture
+counts only if the element does not hold the page's text itself.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,42 +43,79 @@ NAMED = re.compile(
     re.I,
 )
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
-ATTRIBUTE = re.compile(r"(?:\s|^)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\s(hidden)(?=[\s=/]|$)", re.I)
+# Names that speak of an element's layout or of an article's own heading.
+LAYOUT = re.compile(r"(?<![\w-])(?:(?:has|with|without|no|overflow)-[\w-]+|(?:entry|post|article|story|content)-header[\w-]*)", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+ATTRIBUTE = re.compile(r"(?:\s|^)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\s(hidden)(?=[\s=/]|$)", re.I)
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE:
-        return not (tag == "header" and in_article)
+class Element(NamedTuple):
+    """An open element, with what holds for all text inside it."""
+
+    tag: str
+    dropped: bool = False
+    link: bool = False
+    article: bool = False
+    heading: bool = False
+    named: tuple[int, ...] = ()
+
+
+class Block(NamedTuple):
+    """One line: pieces of text with their length outside links and the furniture names around them."""
+
+    pieces: list[tuple[str, int, tuple[int, ...]]]
+    article: bool = False
+    heading: bool = False
+
+    def without(self, furniture: set[int]) -> tuple[str, int]:
+        """The text outside ``furniture``, and the length of it that is not links."""
+        seen = [(text, plain) for text, plain, named in self.pieces if furniture.isdisjoint(named)]
+        return " ".join("".join(text for text, _ in seen).split()), sum(plain for _, plain in seen)
+
+
+def _sounds_like_furniture(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
-    return any(hidden or NAMED.search(value) for value, hidden in ATTRIBUTE.findall(attributes))
+    for name, value, hidden in ATTRIBUTE.findall(attributes):
+        if hidden or (not (name.lower() == "id" and tag in HEADINGS) and NAMED.search(LAYOUT.sub("", value.strip("\"'")))):
+            return True
+    return False
 
 
-def block_lines(page: str) -> list[tuple[str, int]]:
-    """The text of each block in page order, with the length of it that is not links.
+def page_blocks(page: str) -> tuple[list[Block], dict[int, bool]]:
+    """All blocks in page order, and the elements that sound like furniture.
 
-    Furniture outside an article leaves ``WINDOW`` empty lines.
+    Those elements hold no article; the flag tells whether they are inside one.
+    Certain furniture outside an article leaves ``WINDOW`` empty blocks.
     """
-    lines: list[tuple[str, int]] = []
-    text: list[str] = []
-    plain = at = 0
-    link = articles = 0
-    skipped: list[str] = []
+    blocks: list[Block] = []
+    pieces: list[tuple[str, int, tuple[int, ...]]] = []
+    named: dict[int, bool] = {}
+    stack = [Element("")]
+    gap = [Block([])] * WINDOW
+    at = seen = 0
 
     def add(raw: str) -> None:
-        nonlocal plain
-        if raw and not skipped:
+        here = stack[-1]
+        if raw and not here.dropped:
             decoded = html.unescape(raw)
-            text.append(decoded)
-            plain += 0 if link else len(decoded.strip())
+            pieces.append((decoded, 0 if here.link else len(decoded.strip()), here.named))
 
     def end_block() -> None:
-        nonlocal plain
-        block = " ".join("".join(text).split())
-        if block:
-            lines.append((block, plain))
-        text.clear()
-        plain = 0
+        if any(text.strip() for text, _, _ in pieces):
+            blocks.append(Block(pieces.copy(), stack[-1].article, stack[-1].heading))
+        pieces.clear()
+
+    def close(tags: set[str], limits: set[str]) -> None:
+        """End the innermost open element of ``tags``, with all inside it, unless a limit comes first."""
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag in tags:
+                if stack[i].article and not stack[i - 1].article:
+                    blocks.extend(gap)
+                del stack[i:]
+                return
+            if stack[i].tag in limits or (limits is INLINE and stack[i].tag not in INLINE):
+                return
 
     while token := TOKEN.search(page, at):
         add(page[at : token.start()])
@@ -85,34 +123,79 @@ def block_lines(page: str) -> list[tuple[str, int]]:
         closing, tag, attributes = token.group(1), (token.group(2) or "").lower(), token.group(3) or ""
         if not tag:
             continue
-        opens = not closing and tag not in VOID and not attributes.endswith("/")
-        if skipped:
-            if closing and tag in skipped:
-                while skipped.pop() != tag:
-                    pass
-            elif opens and tag == skipped[0]:
-                skipped.append(tag)
-        elif opens and _is_furniture(tag, attributes, articles > 0):
-            if tag not in INLINE:
-                end_block()
-                lines.extend([("", 0)] * (0 if articles else WINDOW))
-            if tag in RAW:
-                end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            else:
-                skipped.append(tag)
-        elif tag == "br":
-            text.append(" ")
-        elif tag == "a":
-            link = int(not closing)
-        elif tag not in INLINE:
+        if tag == "br":
+            add(" ")
+            continue
+        if tag not in INLINE:
             end_block()
+        if closing:
+            close({tag}, INLINE if tag in INLINE else set())
+            continue
+        if tag in VOID or re.search(r"(?:^|[\s\"'])/$", attributes):
+            continue
+        here = stack[-1]
+        dropped = tag in FURNITURE and not (tag == "header" and here.article)
+        if dropped and not (here.dropped or here.article):
+            blocks.extend(gap)
+        if tag in RAW:
+            end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
+            at = end.end() if end else len(page)
+            continue
+        inside = here.named
+        if not (dropped or here.dropped):
             if tag in ("article", "main"):
-                articles = max(0, articles + (-1 if closing else 1))
-                lines.extend([("", 0)] * (0 if articles - (not closing) else WINDOW))
+                for i in inside:
+                    named.pop(i, None)
+                if not here.article:
+                    blocks.extend(gap)
+            elif _sounds_like_furniture(tag, attributes):
+                seen += 1
+                named[seen] = here.article
+                inside = (*inside, seen)
+        stack.append(
+            Element(
+                tag,
+                here.dropped or dropped,
+                here.link or tag == "a",
+                here.article or (tag in ("article", "main") and not here.dropped),
+                here.heading or tag in HEADINGS,
+                inside,
+            )
+        )
     add(page[at:])
     end_block()
-    return lines
+    return blocks, named
+
+
+def window_sums(lengths: list[int]) -> list[int]:
+    return [sum(lengths[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lengths))]
+
+
+def page_furniture(blocks: list[Block], named: dict[int, bool]) -> set[int]:
+    """The elements of ``named`` that are furniture.
+
+    An element is not if its densest window holds over five times as much as any
+    outside such elements: it is then a wrapper of the page's text.  Next to an
+    article element that has text, this is asked only of elements inside it.
+    """
+    furniture = set(named)
+    while furniture:
+        outside, inside, has_article = [], {}, False
+        for block in blocks:
+            plain = block.without(furniture)[1]
+            outside.append(plain)
+            has_article |= block.article and plain > 0
+            for _, length, around in block.pieces:
+                if outermost := next((i for i in around if i in furniture), None):
+                    inside.setdefault(outermost, {}).setdefault(id(block), []).append(length)
+        peaks = {
+            i: max(window_sums([sum(x) for x in held.values()])) for i, held in inside.items() if named[i] or not has_article
+        }
+        densest = max(peaks, key=peaks.get, default=None)
+        if densest is None or peaks[densest] <= 5 * max(window_sums(outside), default=0):
+            break
+        furniture.remove(densest)
+    return furniture
 
 
 def main_text(page: str | None) -> str:
@@ -121,19 +204,25 @@ def main_text(page: str | None) -> str:
     Each stretch between two dives to zero is a candidate.  It counts as article
     text if its densest window holds at least a fifth of the page's densest.
     """
-    lines = block_lines(page or "")
-    sums = [sum(plain for _, plain in lines[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lines))]
-    stretches: list[tuple[int, list[str]]] = []
-    surged = False
-    for (block, _), total in zip(lines, sums, strict=True):
-        if total and not surged:
-            stretches.append((0, []))
-        surged = total > 0
-        if surged:
-            peak, kept = stretches[-1]
-            stretches[-1] = max(peak, total), kept + [block] if block else kept
-    highest = max((peak for peak, _ in stretches), default=0)
-    return "\n".join(block for peak, kept in stretches if 5 * peak >= highest for block in kept)
+    blocks, named = page_blocks(page or "")
+    furniture = page_furniture(blocks, named)
+    lines: list[tuple[str, int, Block]] = []
+    for block in blocks:
+        text, plain = block.without(furniture)
+        if text or not block.pieces:
+            lines.append((text, plain, block))
+        elif not block.article:
+            lines.extend([("", 0, block)] * WINDOW)
+    sums = window_sums([plain for _, plain, _ in lines])
+    stretches: list[list[int]] = []
+    for i, total in enumerate(sums):
+        if total and (i == 0 or not sums[i - 1]):
+            stretches.append([total, i, i])
+        elif total:
+            stretches[-1] = [max(stretches[-1][0], total), stretches[-1][1], i]
+    highest = max((peak for peak, _, _ in stretches), default=0)
+    dense = [(start, end) for peak, start, end in stretches if 5 * peak >= highest]
+    return "\n".join(text for start, end in dense for text, _, _ in lines[start : end + 1] if text)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -21,6 +21,16 @@ def test_article_between_page_furniture():
     assert main_text(page) == "Head\nFirst & longer paragraph of the text, with bold.\nShort.\nLast one linked here\nAfter."
 
 
+LONG = "A paragraph that is long enough to be the text of this page, with a few more words."
+
+
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "overflow-hidden"])
+def test_layout_names_do_not_hide_the_text(name):
+    assert main_text(f"<body><div class='{name}'><p>{LONG}</p></div></body>") == LONG
+    page = f"<article><div class='entry-header'><h1>Head</h1></div><div class={name}><p>{LONG}</p><h2 id='related-work'>Related</h2><p>End.</p></div></article>"
+    assert main_text(page) == f"Head\n{LONG}\nRelated\nEnd."
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>only a menu</nav>"), (4, "u", f"<body><article>{ARTICLE}</p><a hre"), (5, "u", "plain")]
     rows = {r.page_id: r for r in extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
