@@ -2,7 +2,8 @@
 
 Markup is stripped, which leaves one line per block element.  Text lengths are
 summed over sliding windows of lines; where the sum surges an article begins, and
-where it dives to nothing the article ends.  Page furniture (menus, forms,
+where it dives to nothing for good the article ends.  All lines in between belong
+to it, as does everything inside an article element.  Page furniture (menus, forms,
 adverts and the like) is left out.  A class, id or role that sounds like furniture
 counts only if the element does not hold the page's text itself.
 """
@@ -202,7 +203,9 @@ def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none.
 
     Each stretch between two dives to zero is a candidate.  It counts as article
-    text if its densest window holds at least a fifth of the page's densest.
+    text if its densest window holds at least a fifth of the page's densest.  The
+    article reaches from the first such stretch, with the headings right before
+    it, to the last one.
     """
     blocks, named = page_blocks(page or "")
     furniture = page_furniture(blocks, named)
@@ -222,7 +225,10 @@ def main_text(page: str | None) -> str:
             stretches[-1] = [max(stretches[-1][0], total), stretches[-1][1], i]
     highest = max((peak for peak, _, _ in stretches), default=0)
     dense = [(start, end) for peak, start, end in stretches if 5 * peak >= highest]
-    return "\n".join(text for start, end in dense for text, _, _ in lines[start : end + 1] if text)
+    start, end = (dense[0][0], dense[-1][1]) if dense else (0, -1)
+    while start > 0 and lines[start - 1][0] and lines[start - 1][2].heading:
+        start -= 1
+    return "\n".join(text for i, (text, _, block) in enumerate(lines) if text and (start <= i <= end or block.article))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

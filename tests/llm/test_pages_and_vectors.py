@@ -31,6 +31,14 @@ def test_layout_names_do_not_hide_the_text(name):
     assert main_text(page) == f"Head\n{LONG}\nRelated\nEnd."
 
 
+def test_linked_lines_of_an_article_stay():
+    items = "".join(f"<li><a href=/{i}>Item {i}</a></li>" for i in range(6))
+    inner = f"<h2><a href=/>Title</a></h2><p>{LONG}</p><ul>{items}</ul><p>End.</p>"
+    lines = ["Title", LONG, *(f"Item {i}" for i in range(6))]
+    assert main_text(f"<body><article>{inner}</article></body>") == "\n".join([*lines, "End."])
+    assert main_text(f"<body><div>{inner}<p>{LONG}</p></div></body>") == "\n".join([*lines, "End.", LONG])
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>only a menu</nav>"), (4, "u", f"<body><article>{ARTICLE}</p><a hre"), (5, "u", "plain")]
     rows = {r.page_id: r for r in extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
