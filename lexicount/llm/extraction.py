@@ -24,7 +24,7 @@ from lexicount.sources.tables import read_table
 WINDOW = 3
 # Elements whose content is never article text.
 FURNITURE = {
-    "head", "title", "script", "style", "noscript", "template", "svg", "canvas", "iframe", "object",
+    "title", "script", "style", "noscript", "template", "svg", "canvas", "iframe", "object",
     "nav", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu",
 }
 # Elements whose content is read as text up to their own end tag.
@@ -46,6 +46,15 @@ NAMED = re.compile(
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
 # Names that speak of an element's layout or of an article's own heading.
 LAYOUT = re.compile(r"(?<![\w-])(?:(?:has|with|without|no|overflow)-[\w-]+|(?:entry|post|article|story|content)-header[\w-]*)", re.I)
+# An opening tag ends open elements of these kinds, up to the nearest element that may hold them.
+IMPLIED_END = {
+    "li": ({"li"}, {"ul", "ol"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ATTRIBUTE = re.compile(r"(?:\s|^)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\s(hidden)(?=[\s=/]|$)", re.I)
 
@@ -134,6 +143,10 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, bool]]:
             continue
         if tag in VOID or re.search(r"(?:^|[\s\"'])/$", attributes):
             continue
+        if tag not in INLINE:
+            close({"p"}, {"table", "button", "object"})
+            if tag in IMPLIED_END:
+                close(*IMPLIED_END[tag])
         here = stack[-1]
         dropped = tag in FURNITURE and not (tag == "header" and here.article)
         if dropped and not (here.dropped or here.article):

@@ -39,6 +39,13 @@ def test_linked_lines_of_an_article_stay():
     assert main_text(f"<body><div>{inner}<p>{LONG}</p></div></body>") == "\n".join([*lines, "End.", LONG])
 
 
+def test_elements_without_end_tags_keep_the_text_after_them():
+    assert main_text(f"<html><head><title>T</title><meta name=a><body><p>{LONG}") == LONG
+    assert main_text(f"<body><p class='notice'>Note<p>{LONG}</body>") == LONG
+    assert main_text(f"<body><ul><li class='menu'>Menu<li>{LONG}</ul><p>{LONG}") == f"{LONG}\n{LONG}"
+    assert main_text(f"<body><ul><li class='menu'>Menu</ul><p>{LONG}") == LONG
+
+
 def test_odd_pages(spark):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>only a menu</nav>"), (4, "u", f"<body><article>{ARTICLE}</p><a hre"), (5, "u", "plain")]
     rows = {r.page_id: r for r in extract_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
