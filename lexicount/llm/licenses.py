@@ -3,12 +3,14 @@
 A block of text that repeats a known notice shrinks to almost nothing when the
 compressor already holds that notice.  Lines with a word that licenses use are
 compressed with every template as a raw dictionary; the template that saves most
-wins, and a word-by-word comparison confirms it.
+wins, and a word-by-word comparison confirms it.  Where a line as a whole matches
+nothing, the sentence around each such word is tried, across line breaks.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from difflib import SequenceMatcher
 
@@ -35,6 +37,10 @@ NOTICES = {
     "CC0": "Dedicated to the public domain under CC0 <n>.",
 }
 CUE = r"(?i)licen[cs]|copyright|public domain|all rights reserved|warrant(y|ies)"
+LINE_BREAK = re.compile(r"\r\n|\r|\n")
+SENTENCE_END = re.compile(r"[.!?](?=\s)|(?:\r\n|\r|\n)[ \t]*(?=[\r\n])")
+# Words taken on each side of a license word, and the characters searched for them.
+REACH, REACH_CHARS = 16, 320
 FILLER = {"a", "an", "the", "is", "are", "this", "work", "file", "text", "document", "released", "licensed", "distributed",
           "available", "under", "of", "terms", "subject", "to", "license", "licence", "version", "v", "<n>", "and", "or", "later"}
 
@@ -85,33 +91,67 @@ class NoticeFinder:
         return None
 
 
+def sentence_around(text: str, start: int, end: int) -> tuple[int, int]:
+    """The part of the sentence around ``start`` to ``end`` that lies within ``REACH`` words."""
+    first = max(0, start - REACH_CHARS)
+    for stop in SENTENCE_END.finditer(text, first, start):
+        first = stop.end()
+    stop = SENTENCE_END.search(text, end, end + REACH_CHARS)
+    last = stop.end() if stop else min(len(text), end + REACH_CHARS)
+    before = [m.start() for m in re.finditer(r"\S+", text[first:start])][-REACH:]
+    after = [m.end() for m in re.finditer(r"\S+", text[end:last])][: REACH + 1]
+    return first + before[0] if before else start, end + after[-1] if after else end
+
+
+def notices(text: str, finder: NoticeFinder) -> Iterator[tuple[int, str, tuple[str, float, list[str]]]]:
+    """Line number, wording and match of each notice in a text."""
+    breaks = list(LINE_BREAK.finditer(text))
+    starts = [0, *(b.end() for b in breaks)]
+    ends = [*(b.start() for b in breaks), len(text)]
+    cues = list(re.finditer(CUE, text))
+    taken: list[tuple[int, int]] = []
+    for line in sorted({bisect_right(starts, cue.start()) - 1 for cue in cues}):
+        if found := finder.find(text[starts[line] : ends[line]]):
+            taken.append((starts[line], ends[line]))
+            yield line, text[starts[line] : ends[line]], found
+    done = 0
+    for cue in cues:
+        start, end = sentence_around(text, *cue.span())
+        at = bisect_right(taken, (end,)) - 1
+        if start < done or (at >= 0 and taken[at][1] > start):
+            continue
+        if found := finder.find(text[start:end]):
+            done = end
+            yield bisect_right(starts, start) - 1, text[start:end], found
+
+
 def find_licenses(
     docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """License notices of all texts: ``doc_id, line_no, license, saving, differing, notice``.
 
-    One row per line that states a license.  NULL and empty texts and texts
-    without a notice give no rows; repeated rows give repeated results.
+    One row per line that states a license, and per notice that is only a part of
+    its line or runs over several; ``line_no`` is then the line it starts on.  NULL
+    and empty texts and texts without a notice give no rows; repeated rows give
+    repeated results.
     """
     finder_templates = dict(templates)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = NoticeFinder(finder_templates)
         for batch in batches:
-            found = [finder.find(line) for line in batch["notice"]]
-            hits = batch[[f is not None for f in found]]
-            found = [f for f in found if f]
+            found = [
+                (doc_id, line, *hit, notice)
+                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
+                for line, notice, hit in notices(text, finder)
+            ]
             if found:
-                yield hits.assign(
-                    license=[f[0] for f in found], saving=[f[1] for f in found], differing=[f[2] for f in found]
-                )[["doc_id", "line_no", "license", "saving", "differing", "notice"]]
+                yield pd.DataFrame(found, columns=["doc_id", "line_no", "license", "saving", "differing", "notice"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    lines = docs.where(F.col(text_col).rlike(CUE)).select(
-        F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\r\n|\r|\n")).alias("line_no", "notice")
-    )
     schema = f"doc_id {kind}, line_no int, license string, saving double, differing array<string>, notice string"
-    return lines.where(F.col("notice").rlike(CUE)).mapInPandas(match, schema)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return texts.where(F.col("text").rlike(CUE)).mapInPandas(match, schema)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -253,6 +253,15 @@ def test_license_notices(spark):
     assert found == {0: "Apache", 1: "MIT", 2: "LGPL", 3: "CC BY-NC"}
 
 
+def test_license_notices_inside_paragraphs_and_over_line_breaks():
+    finder = licenses.NoticeFinder(licenses.NOTICES)
+    prose = " ".join(f"Sentence {w} tells of rivers, stones and {w} light." for w in ("one", "two", "red", "blue", "old", "new") * 3)
+    paragraph = f"{prose} This tool is released under the MIT License. {prose} The text is licensed under CC BY-SA 4.0. {prose}"
+    wrapped = f"{prose}\nThis work is licensed under the GNU Lesser General\nPublic License, version 3.\n{prose}"
+    assert [(line, hit[0]) for line, _, hit in licenses.notices(paragraph, finder)] == [(0, "MIT"), (0, "CC BY-SA")]
+    assert [(line, hit[0]) for line, _, hit in licenses.notices(wrapped, finder)] == [(1, "LGPL")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert not near_duplicates.near_duplicates(none).collect()
