@@ -99,13 +99,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it.
 
     A document at the cut counts as taken whole, so texts stay complete.
-    ``options`` are those of :func:`mix_sources`.  Ids must be unique.
+    ``options`` are those of :func:`mix_sources`.  Ids may be NULL or used again:
+    rows are told apart by all their columns, which also set the order.
     """
-    key = options.get("id_col", "doc_id")
-    taken = mix_sources(docs, **options).where("taken > 0")
-    times = taken.select(F.col("doc_id").alias("_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    hashes = [F.hex(F.xxhash64(F.lit(i), *(x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))))) for i in (1, 2)]
+    keyed = docs.withColumn("_row", F.concat(*(F.lpad(h, 16, "0") for h in hashes)))
+    taken = mix_sources(keyed, **{**options, "id_col": "_row"}).where("taken > 0")
+    times = taken.groupBy(F.col("doc_id").alias("_row")).agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
     return (
-        docs.join(times, F.col(key) == F.col("_id"))
+        keyed.dropDuplicates(["_row"])
+        .join(times, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
         .select(*docs.columns)
     )

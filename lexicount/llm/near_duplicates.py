@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lexicount.llm.bucket_links import bucket_links
 from lexicount.llm.components import connected_components
@@ -241,10 +242,20 @@ def near_duplicates(
 
 
 def distinct_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns kept."""
-    key = options.get("id_col", "doc_id")
-    kept = near_duplicates(docs, **options).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([key])
+    """``docs`` with one document of each near-duplicate group, all columns kept.
+
+    Different texts under one id are documents of their own; rows that repeat id
+    and text are one.  Rows with a NULL id all stay.
+    """
+    key, text = F.col(options.get("id_col", "doc_id")), options.get("text_col", "text")
+    ordered = key.cast("string")
+    if isinstance(docs.schema[options.get("id_col", "doc_id")].dataType, IntegralType):
+        # Hexadecimal digits with the sign bit turned sort like the numbers.
+        ordered = F.lpad(F.hex(key.cast("bigint").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    known = docs.where(key.isNotNull()).withColumn("_row", F.concat_ws(" ", ordered, F.hex(F.xxhash64(text))))
+    kept = near_duplicates(known, **{**options, "id_col": "_row"}).where("kept").select(F.col("doc_id").alias("_row"))
+    chosen = known.join(kept.distinct(), "_row", "left_semi").dropDuplicates(["_row"])
+    return chosen.select(*docs.columns).union(docs.where(key.isNull()))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,17 @@ def test_distinct_documents_keep_one_row_per_group(docs):
     assert len(ids) == len(set(ids)) < docs.count()
 
 
+def test_null_and_reused_ids_pass_deduplication_and_mixing(spark):
+    texts = ["one two three", "four five six", "seven eight nine", "ten eleven twelve", "one two three"]
+    rows = [(i, text, "s") for i, text in zip([None, None, 7, 7, 8], texts, strict=True)] + [(7, texts[2], "s")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    expected = sorted(rows[:5], key=str)
+    kept = near_duplicates.distinct_documents(table)
+    assert sorted(map(tuple, kept.collect()), key=str) == expected
+    assert sorted(map(tuple, mixing.mixed_documents(kept).collect()), key=str) == expected
+    assert sorted(map(tuple, mixing.mixed_documents(table).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_encoder_equals_encoding_whole_texts(spark):
     encoder = encoding.Encoder(encoding.read_ranks(spark, RANKS))
     texts = ["a  b", "a b ", " a", "a\n b", "a \nb", "a   b", "don't stop", "x \t y", " ", "", None, "é　ü z", "a\r\n b"]
