@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.llm.encoding import Encoder, read_ranks
-from lexicount.llm.lists import list_column
+from lexicount.llm.lists import list_column, text_parts
 from lexicount.session import scratch_path
 from lexicount.sources.tables import read_table
 
@@ -211,18 +211,6 @@ def align_texts(aligner: Aligner, texts: Sequence[str | None]) -> Part:
     return Part(*totals, groups, pairs, np.bincount(keys >> 32, minlength=n), keys & 0xFFFFFFFF, times)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
-    """Ids and texts in parts of about ``PART_CHARS`` characters."""
-    for batch in batches:
-        start, chars, texts = 0, 0, []
-        for at, text in enumerate(batch.column("text")):
-            texts.append(text.as_py())
-            chars += len(texts[-1] or "")
-            if chars >= PART_CHARS or at == len(batch) - 1:
-                yield batch.column("doc_id")[start : at + 1], texts
-                start, chars, texts = at + 1, 0, []
-
-
 class Vocabularies(NamedTuple):
     """The two vocabularies, as bytes of fixed size that tasks receive."""
 
@@ -247,7 +235,7 @@ def token_groups(docs: DataFrame, ranks_path: str, model_path: str, id_col: str
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*vocabularies.value)
-        for ids, texts in _parts(batches):
+        for ids, texts in text_parts(batches, PART_CHARS):
             part = align_texts(aligner, texts)
             columns = [ids, *map(pa.array, part[:5])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"])
@@ -275,7 +263,7 @@ def alignment_statistics(docs: DataFrame, ranks_path: str, model_path: str, id_c
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, task = Aligner(*vocabularies.value), TaskContext.get().partitionId()
-        for i, (ids, texts) in enumerate(_parts(batches)):
+        for i, (ids, texts) in enumerate(text_parts(batches, PART_CHARS)):
             part = align_texts(aligner, texts)
             sums = [hashlib.sha256(groups.encode()).hexdigest() if groups else "" for groups in part.groups]
             totals = np.bincount(part.links, part.times, len(part.pairs)).astype(np.int64)
