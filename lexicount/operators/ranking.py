@@ -83,6 +83,17 @@ def top_n_distinct(counts: DataFrame, n: int, keys: Iterable[str] = ()) -> DataF
     )
 
 
+def top_n_by_group(counts: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
+    """As ``top_n_distinct``, with its own ``n`` for each group: ``sizes`` is ``(<key>, n)``.
+
+    Groups without a size are left out.  A group of T tokens has fewer than
+    ``sqrt(2 * T)`` distinct counts, so ranking them moves few rows.
+    """
+    per_count = counts.groupBy(key, "cnt").agg(F.max("word").alias("word"))
+    ranked = per_count.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(F.col("cnt").desc())))
+    return ranked.join(sizes, key).where(F.col("_rank") <= F.col("n")).select(key, "cnt", "word")
+
+
 def merge_top_n(summaries: DataFrame, n: int) -> DataFrame:
     """Reduce a pool of top-N summaries (or a full count table) to one top-N."""
     return top_n_distinct(summaries.select("cnt", "word"), n)

@@ -15,7 +15,7 @@ aside by ``malformed_count_lines``.  Part-file rows that repeat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TUPLE_JOBS = ("ranked_count", "plain_count")
@@ -98,19 +98,21 @@ def parsed_counts(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     return _parsed_lines_of(outputs, runs.where(F.col("job").isin(*COUNTING_JOBS)))
 
 
+def succeeded_runs(runs: DataFrame) -> DataFrame:
+    """Succeeded counting runs that wrote to a folder."""
+    return runs.where(
+        F.col("job").isin(*COUNTING_JOBS) & (F.col("status") == "succeeded") & F.col("output_path").isNotNull()
+    )
+
+
 def latest_succeeded_runs(runs: DataFrame) -> DataFrame:
     """Per output folder, the succeeded counting run that wrote it last.
 
     Later starts win, ties go to the larger run_id; earlier runs into the
     folder were overwritten.  One row per folder: ``(output_path, run_id, job)``.
     """
-    done = runs.where(
-        F.col("job").isin(*COUNTING_JOBS)
-        & (F.col("status") == "succeeded")
-        & F.col("output_path").isNotNull()
-    )
     last = F.max_by(F.struct("run_id", "job"), F.struct("started_at", "run_id")).alias("last")
-    return done.groupBy("output_path").agg(last).select("output_path", "last.*")
+    return succeeded_runs(runs).groupBy("output_path").agg(last).select("output_path", "last.*")
 
 
 def merge_saved_counts(outputs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -125,3 +127,30 @@ def latest_count_end(runs: DataFrame):
         F.col("job").isin(*COUNTING_JOBS) & (F.col("status") == "succeeded")
     ).agg(F.max("ended_at").alias("t")).first()
     return None if row is None else row["t"]
+
+
+def count_changes(outputs: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each succeeded run changed in its folder: ``(output_path, run_id, word, prev_cnt, cnt)``.
+
+    A run is compared with the one before it in the same folder (by start, then
+    id), the first one with nothing.  A word without lines counts 0, and words
+    whose count stays have no row, so a word's changes add up to its last count.
+
+    A run's counts enter one sum twice: as its own and, for the run after it, as
+    the previous ones.  So the two snapshots of a pair are never joined, and a word
+    that only one of them holds needs no special case.
+    """
+    history = Window.partitionBy("output_path").orderBy("started_at", "run_id")
+    done = succeeded_runs(runs).select("run_id", "job", "output_path", F.lead("run_id").over(history).alias("next_id"))
+    counts = _parsed_lines_of(outputs, done).groupBy("run_id", "word").agg(F.sum("cnt").alias("n"))
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("run_id").alias("of"), F.col("n").alias("cnt"), none.alias("prev_cnt")),
+        F.struct(F.col("next_id").alias("of"), none.alias("cnt"), F.col("n").alias("prev_cnt")),
+    )
+    both = counts.join(done.select("run_id", "output_path", "next_id"), "run_id")
+    entries = both.select("output_path", "word", F.explode(sides).alias("side")).where("side.of is not null")
+    compared = entries.groupBy("output_path", F.col("side.of").alias("run_id"), "word").agg(
+        F.sum("side.prev_cnt").alias("prev_cnt"), F.sum("side.cnt").alias("cnt")
+    )
+    return compared.where(F.col("prev_cnt") != F.col("cnt"))

@@ -1,8 +1,8 @@
-"""Summaries of counts: frequency of frequencies, bucket sizes, per-file stats."""
+"""Summaries of counts: frequency of frequencies, bucket sizes, per-file stats, distinctive words."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.tokens import tokens_of_trimmed
@@ -53,3 +53,22 @@ def token_stats(lines: DataFrame, key: str = "file_id", line_col: str = "line")
         F.sum("n").cast("bigint").alias("n_tokens"),
         F.count("word").cast("bigint").alias("n_words"),
     )
+
+
+def distinctive_words(counts: DataFrame, n_groups: int, n: int = 10, key: str = "file_id") -> DataFrame:
+    """The ``n`` words of each group that are frequent in it and held by few others.
+
+    ``counts`` is ``(<key>, word, cnt)`` and ``n_groups`` the number of groups with
+    any word.  A word scores ``cnt * ln(n_groups / groups holding it)``, with six
+    decimals; ties go by the word, and a word of every group scores 0.  Returns
+    ``(<key>, pos, word, cnt, n_files, score)``.
+
+    Both sides of the join read the same shuffle of the counts.  Spark keeps the
+    best ``n`` words of a group in every task before it moves them.
+    """
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    score = F.round(F.col("cnt") * F.ln(F.lit(float(n_groups)) / F.col("n_files")), 6)
+    scored = counts.join(holders, "word").select(key, "word", "cnt", "n_files", score.alias("score"))
+    order = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= n)
+    return ranked.select(key, "pos", "word", "cnt", "n_files", "score")

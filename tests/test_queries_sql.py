@@ -2,7 +2,7 @@
 
 import pytest
 
-from lexicount.plans import documents, lines, runs
+from lexicount.plans import documents, lines, phrases, runs
 from tests.conftest import data_dir, duck, rows_of, rows_of_sql
 
 PAIRS = {
@@ -47,6 +47,9 @@ PAIRS = {
     "word_count_by_language": (documents.word_count_by_language, documents.WORD_COUNT_BY_LANGUAGE_SQL),
     "top_n_per_group": (documents.top_n_per_group, documents.TOP_N_PER_GROUP_SQL),
     "top_n_per_source": (documents.top_n_per_source, documents.TOP_N_PER_SOURCE_SQL),
+    "word_collocations": (phrases.word_collocations, phrases.WORD_COLLOCATIONS_SQL),
+    "distinctive_words_per_file": (phrases.distinctive_words_per_file, phrases.DISTINCTIVE_WORDS_PER_FILE_SQL),
+    "saved_count_changes": (runs.saved_count_changes, runs.SAVED_COUNT_CHANGES_SQL),
     "read_tuple_counts": (runs.read_tuple_counts, runs.READ_TUPLE_COUNTS_SQL),
     "read_tsv_counts": (runs.read_tsv_counts, runs.READ_TSV_COUNTS_SQL),
     "malformed_count_lines": (runs.malformed_count_lines, runs.MALFORMED_COUNT_LINES_SQL),
