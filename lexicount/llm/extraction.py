@@ -5,7 +5,8 @@ summed over sliding windows of lines; where the sum surges an article begins, an
 where it dives to nothing for good the article ends.  All lines in between belong
 to it, as does everything inside an article element.  Page furniture (menus, forms,
 adverts and the like) is left out.  A class, id or role that sounds like furniture
-counts only if the element does not hold the page's text itself.
+counts only if the element does not hold the page's text itself.  Elements named as
+reader comments are left out however much text they hold.
 """
 
 from __future__ import annotations
@@ -44,8 +45,14 @@ NAMED = re.compile(
     re.I,
 )
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
-# Names that speak of an element's layout or of an article's own heading.
-LAYOUT = re.compile(r"(?<![\w-])(?:(?:has|with|without|no|overflow)-[\w-]+|(?:entry|post|article|story|content)-header[\w-]*)", re.I)
+# Those of them that name reader comments.
+COMMENTS = re.compile(r"(?<![a-z])(comment\w*|disqus|replies|respond)(?![a-z])", re.I)
+# Names that speak of an element's layout or state, or of an article's own heading.
+LAYOUT = re.compile(
+    r"(?<![\w-])(?:(?:has|with|without|no|overflow)-[\w-]+|comments?-(?:open|closed|enabled|disabled)|"
+    r"(?:entry|post|article|story|content)-header[\w-]*)",
+    re.I,
+)
 # An opening tag ends open elements of these kinds, up to the nearest element that may hold them.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -67,43 +74,91 @@ class Element(NamedTuple):
     link: bool = False
     article: bool = False
     heading: bool = False
-    named: tuple[int, ...] = ()
+    named: int = 0
+
+
+class Named(NamedTuple):
+    """An element that sounds like furniture; ``outer`` is the number of the next one around it, or 0."""
+
+    outer: int
+    article: bool
+    comments: bool
 
 
 class Block(NamedTuple):
-    """One line: pieces of text with their length outside links and the furniture names around them."""
+    """One line: pieces of text with their length outside links and the innermost furniture name around them."""
 
-    pieces: list[tuple[str, int, tuple[int, ...]]]
+    pieces: list[tuple[str, int, int]]
     article: bool = False
     heading: bool = False
 
-    def without(self, furniture: set[int]) -> tuple[str, int]:
-        """The text outside ``furniture``, and the length of it that is not links."""
-        seen = [(text, plain) for text, plain, named in self.pieces if furniture.isdisjoint(named)]
+    def visible(self, furniture: list[int]) -> tuple[str, int]:
+        """The text outside furniture, and the length of it that is not links."""
+        seen = [(text, plain) for text, plain, named in self.pieces if not furniture[named]]
         return " ".join("".join(text for text, _ in seen).split()), sum(plain for _, plain in seen)
 
 
-def _sounds_like_furniture(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body", "main", "article") or not attributes:
-        return False
+def _furniture_names(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element sounds like furniture, and whether like reader comments."""
+    found = comments = False
+    if tag in ("html", "body") or not attributes:
+        return False, False
     for name, value, hidden in ATTRIBUTE.findall(attributes):
-        if hidden or (not (name.lower() == "id" and tag in HEADINGS) and NAMED.search(LAYOUT.sub("", value.strip("\"'")))):
-            return True
-    return False
+        if name.lower() == "id" and tag in HEADINGS:
+            continue
+        names = LAYOUT.sub("", value.strip("\"'"))
+        comments |= bool(COMMENTS.search(names))
+        found |= bool(hidden or NAMED.search(names))
+    return (comments if tag in ("main", "article") else found), comments
+
+
+class OpenElements:
+    """The stack of open elements, which finds the innermost one of a kind at once."""
+
+    def __init__(self) -> None:
+        self.stack = [Element("")]
+        self.places: dict[str, list[int]] = {"": [0]}
 
+    def push(self, element: Element) -> None:
+        for kind in (element.tag, *([] if element.tag in INLINE else [""])):
+            self.places.setdefault(kind, []).append(len(self.stack))
+        self.stack.append(element)
 
-def page_blocks(page: str) -> tuple[list[Block], dict[int, bool]]:
-    """All blocks in page order, and the elements that sound like furniture.
+    def innermost(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
 
-    Those elements hold no article; the flag tells whether they are inside one.
+    def end(self, tags: set[str], limits: set[str]) -> bool:
+        """End the innermost open element of ``tags``, with all inside it, unless a limit comes first.
+
+        The limit "" stands for all elements but inline ones.  Returns whether
+        that was the end of an article.
+        """
+        at = self.innermost(tags)
+        if not at or self.innermost(limits - tags) > at:
+            return False
+        article = self.stack[at].article and not self.stack[at - 1].article
+        for element in self.stack[at:]:
+            self.places[element.tag].pop()
+            if element.tag not in INLINE:
+                self.places[""].pop()
+        del self.stack[at:]
+        return article
+
+
+def page_blocks(page: str) -> tuple[list[Block], list[Named], set[int]]:
+    """All blocks in page order, the elements that sound like furniture, and which of them may be.
+
+    An element with an article inside is none, except for reader comments.
     Certain furniture outside an article leaves ``WINDOW`` empty blocks.
     """
     blocks: list[Block] = []
-    pieces: list[tuple[str, int, tuple[int, ...]]] = []
-    named: dict[int, bool] = {}
-    stack = [Element("")]
+    pieces: list[tuple[str, int, int]] = []
+    named = [Named(0, False, False)]
+    holders = {0}
+    elements = OpenElements()
+    stack = elements.stack
     gap = [Block([])] * WINDOW
-    at = seen = 0
+    at = 0
 
     def add(raw: str) -> None:
         here = stack[-1]
@@ -117,15 +172,8 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, bool]]:
         pieces.clear()
 
     def close(tags: set[str], limits: set[str]) -> None:
-        """End the innermost open element of ``tags``, with all inside it, unless a limit comes first."""
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in tags:
-                if stack[i].article and not stack[i - 1].article:
-                    blocks.extend(gap)
-                del stack[i:]
-                return
-            if stack[i].tag in limits or (limits is INLINE and stack[i].tag not in INLINE):
-                return
+        if elements.end(tags, limits):
+            blocks.extend(gap)
 
     while token := TOKEN.search(page, at):
         add(page[at : token.start()])
@@ -139,7 +187,7 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, bool]]:
         if tag not in INLINE:
             end_block()
         if closing:
-            close({tag}, INLINE if tag in INLINE else set())
+            close({tag}, {""} if tag in INLINE else set())
             continue
         if tag in VOID or re.search(r"(?:^|[\s\"'])/$", attributes):
             continue
@@ -155,61 +203,89 @@ def page_blocks(page: str) -> tuple[list[Block], dict[int, bool]]:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        inside = here.named
+        inside, article = here.named, here.article
         if not (dropped or here.dropped):
-            if tag in ("article", "main"):
-                for i in inside:
-                    named.pop(i, None)
-                if not here.article:
+            furniture, comments = _furniture_names(tag, attributes)
+            comments |= named[inside].comments
+            if furniture:
+                named.append(Named(inside, article, comments))
+                inside = len(named) - 1
+            if tag in ("article", "main") and not comments:
+                around = inside
+                while around not in holders:
+                    holders.add(around)
+                    around = named[around].outer
+                if not article:
                     blocks.extend(gap)
-            elif _sounds_like_furniture(tag, attributes):
-                seen += 1
-                named[seen] = here.article
-                inside = (*inside, seen)
-        stack.append(
-            Element(
-                tag,
-                here.dropped or dropped,
-                here.link or tag == "a",
-                here.article or (tag in ("article", "main") and not here.dropped),
-                here.heading or tag in HEADINGS,
-                inside,
-            )
+                article = True
+        elements.push(
+            Element(tag, here.dropped or dropped, here.link or tag == "a", article, here.heading or tag in HEADINGS, inside)
         )
     add(page[at:])
     end_block()
-    return blocks, named
+    return blocks, named, set(range(len(named))) - holders
 
 
 def window_sums(lengths: list[int]) -> list[int]:
     return [sum(lengths[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(lengths))]
 
 
-def page_furniture(blocks: list[Block], named: dict[int, bool]) -> set[int]:
-    """The elements of ``named`` that are furniture.
+def outermost_furniture(named: list[Named], furniture: set[int]) -> list[int]:
+    """For each named element the outermost one of ``furniture`` that it is in or is itself, or 0."""
+    found = [0]
+    for i in range(1, len(named)):
+        found.append(found[named[i].outer] or (i if i in furniture else 0))
+    return found
+
 
-    An element is not if its densest window holds over five times as much as any
-    outside such elements: it is then a wrapper of the page's text.  Next to an
-    article element that has text, this is asked only of elements inside it.
+def wrappers(blocks: list[Block], named: list[Named], hidden: list[int]) -> dict[int, int]:
+    """Outermost furniture that may hold the page's text, with the length in its densest window.
+
+    Its densest window has over five times the text of any outside furniture.  Next
+    to an article element that has text, only elements inside it are asked, and
+    reader comments never are.
+    """
+    outside, inside, has_article = [], {}, False
+    for i, block in enumerate(blocks):
+        plain = 0
+        for _, length, name in block.pieces:
+            if not hidden[name]:
+                plain += length
+            elif not named[name].comments:
+                held = inside.setdefault(hidden[name], {})
+                held[i] = held.get(i, 0) + length
+        outside.append(plain)
+        has_article |= block.article and plain > 0
+    least = 5 * max(window_sums(outside), default=0)
+    peaks = {i: max(window_sums([*held.values()])) for i, held in inside.items() if named[i].article or not has_article}
+    return {i: peak for i, peak in peaks.items() if peak > least}
+
+
+def page_furniture(blocks: list[Block], named: list[Named], furniture: set[int]) -> list[int]:
+    """For each of ``named`` the outermost element of furniture that it is or lies in, or 0.
+
+    Wrappers of the page's text are no furniture.  From the densest one the search
+    goes on towards its longest line: the further in, the less text is left inside
+    and the more is outside, so halving finds the last wrapper.
     """
-    furniture = set(named)
-    while furniture:
-        outside, inside, has_article = [], {}, False
-        for block in blocks:
-            plain = block.without(furniture)[1]
-            outside.append(plain)
-            has_article |= block.article and plain > 0
-            for _, length, around in block.pieces:
-                if outermost := next((i for i in around if i in furniture), None):
-                    inside.setdefault(outermost, {}).setdefault(id(block), []).append(length)
-        peaks = {
-            i: max(window_sums([sum(x) for x in held.values()])) for i, held in inside.items() if named[i] or not has_article
-        }
-        densest = max(peaks, key=peaks.get, default=None)
-        if densest is None or peaks[densest] <= 5 * max(window_sums(outside), default=0):
-            break
-        furniture.remove(densest)
-    return furniture
+    while found := wrappers(blocks, named, hidden := outermost_furniture(named, furniture)):
+        densest = max(found, key=found.get)
+        pieces = (piece for block in blocks for piece in block.pieces)
+        inner = max((length, name) for _, length, name in pieces if hidden[name] == densest and not named[name].comments)[1]
+        chain = []
+        while inner:
+            chain.append(inner)
+            inner = named[inner].outer
+        chain = [i for i in reversed(chain) if i in furniture]
+        low, high = 1, len(chain)
+        while low < high:
+            middle = (low + high + 1) // 2
+            if chain[middle - 1] in wrappers(blocks, named, outermost_furniture(named, furniture - {*chain[: middle - 1]})):
+                low = middle
+            else:
+                high = middle - 1
+        furniture = furniture - {*chain[:low]}
+    return hidden
 
 
 def main_text(page: str | None) -> str:
@@ -220,11 +296,11 @@ def main_text(page: str | None) -> str:
     article reaches from the first such stretch, with the headings right before
     it, to the last one.
     """
-    blocks, named = page_blocks(page or "")
-    furniture = page_furniture(blocks, named)
+    blocks, named, candidates = page_blocks(page or "")
+    furniture = page_furniture(blocks, named, candidates)
     lines: list[tuple[str, int, Block]] = []
     for block in blocks:
-        text, plain = block.without(furniture)
+        text, plain = block.visible(furniture)
         if text or not block.pieces:
             lines.append((text, plain, block))
         elif not block.article:

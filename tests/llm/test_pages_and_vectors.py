@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -31,6 +33,39 @@ def test_layout_names_do_not_hide_the_text(name):
     assert main_text(page) == f"Head\n{LONG}\nRelated\nEnd."
 
 
+REMARK = "A reader's long remark on the text above, which goes on and on with a great many words about it. " * 4
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><p>{LONG}</p></article><article class='comment'><p>{REMARK}</p></article>",
+        f"<article class='post comments-open'><p>{LONG}</p><article class='comment'><p>{REMARK}</p></article></article>",
+        f"<article><p>{LONG}</p></article><section id=comments><article><p>{REMARK}</p></article></section>",
+        f"<div class=post><p>{LONG}</p></div><div class='comments'><p>{REMARK}</p><p>{REMARK}</p></div>",
+        f"<div class=widget><p>{LONG}</p><div class='comments'><p>{REMARK}</p></div></div>",
+    ],
+)
+def test_reader_comments_are_left_out(page):
+    assert main_text(page) == LONG
+
+
+@pytest.mark.parametrize("level", ["<div class='widget'>", "<div class='widget'>x", "<div class='comment'>x", "<ul><li>x", "<p><table><div>"])
+def test_time_grows_with_the_depth_of_nested_elements(level):
+    def seconds(depth):
+        start = time.process_time()
+        main_text(level * depth + LONG * 9)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(8000) < 10 * seconds(2000) + 0.5
+
+
+def test_no_pages(spark):
+    schema = "page_id bigint, url string, html string, text int"
+    assert extract_pages(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_linked_lines_of_an_article_stay():
     items = "".join(f"<li><a href=/{i}>Item {i}</a></li>" for i in range(6))
     inner = f"<h2><a href=/>Title</a></h2><p>{LONG}</p><ul>{items}</ul><p>End.</p>"
