@@ -1,13 +1,16 @@
 """Byte-level BPE token ids of whole texts, with a cache of words.
 
-The vocabulary is a public rank file (``token rank`` lines, tokens in base 64).
+The vocabulary is a public rank file (``token rank`` lines, tokens in base 64) or
+the JSON file of a byte-level tokenizer, which also names added tokens.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import tiktoken
@@ -17,7 +20,8 @@ from lexicount.llm.shingles import segment_hashes, slices
 
 # The split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACED_OUT = re.compile(r"\s \s|\s \Z")
+# Only a space before a visible character always starts a new token.
+_SPACED_OUT = re.compile(r" (?:\s|\Z)")
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -26,29 +30,56 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.value.split(" ") for line in lines)}
 
 
+class Vocabulary(NamedTuple):
+    """Ranks of byte-level tokens, and ids of added tokens, which texts hold as plain strings."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a JSON vocabulary: itself if printable, else one from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
+    """The vocabulary in ``path``, a rank file or the JSON file of a tokenizer."""
+    if not path.endswith(".json"):
+        return Vocabulary(read_ranks(spark, path), {})
+    told = json.loads(spark.read.text(path, wholetext=True).first()[0])
+    letters = _byte_letters()
+    added = {token["content"]: token["id"] for token in told["added_tokens"]}
+    tokens = {token: i for token, i in told["model"]["vocab"].items() if token not in added}
+    return Vocabulary({bytes(map(letters.__getitem__, token)): i for token, i in tokens.items()}, added)
+
+
 class Encoder:
     """Token ids of texts.
 
     A single space between words always starts a new token, so each distinct
     word of a batch is encoded once, together with the space before it.  Texts
-    with longer runs of white space are encoded whole.
+    with longer runs of white space or with ``added`` tokens are encoded whole.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
+    def __init__(self, ranks: Mapping[bytes, int], added: Mapping[str, int] | None = None):
+        added = dict(added or {})
+        self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.apart = re.compile("|".join([_SPACED_OUT.pattern, *map(re.escape, added)]))
+        self.widths = np.zeros(max([*ranks.values(), *added.values()]) + 1, np.int64)
         for token, rank in ranks.items():
             self.widths[rank] = len(token)
 
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self.bpe.encode_ordinary(text), "<u4")
+        return np.array(self.bpe.encode(text, allowed_special="all"), "<u4")
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order; none for a NULL or empty text."""
         heads, tails = [], []
         for text in texts:
             head, space, tail = (text or "").partition(" ")
-            if space and _SPACED_OUT.search(text):
+            if space and self.apart.search(text):
                 head, space, tail = text, "", ""
             heads.append(head)
             tails.append((space + tail).encode())

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm.encoding import Encoder, read_ranks
+from lexicount.llm.encoding import Encoder, read_vocabulary
 from lexicount.llm.positions import with_running_total
 from lexicount.session import scratch_path
 from lexicount.sources.tables import read_table
@@ -136,13 +136,13 @@ def plan(counts: dict[int, int], capacity: int, n_groups: int = 1024, small: flo
     return [run for _, run in open_runs]
 
 
-def tokenized_pieces(docs: DataFrame, ranks_path: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
     """Encode every text and cut longer ones: ``doc_id, piece, start, length, ids_crc32``."""
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(spark, vocabulary_path))
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(ranks.value)
+        encoder = Encoder(*vocabulary.value)
         end = END_OF_TEXT.to_bytes(4, "little")
         for batch in batches:
             rows = []
@@ -161,7 +161,7 @@ def tokenized_pieces(docs: DataFrame, ranks_path: str, capacity: int, id_col: st
 
 
 def pack_documents(
-    docs: DataFrame, ranks_path: str, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, vocabulary_path: str, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Place every document, as token ids and an end mark, into sequences of ``capacity``.
 
@@ -176,7 +176,7 @@ def pack_documents(
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "pieces")
-    tokenized_pieces(docs, ranks_path, capacity, id_col, text_col).write.parquet(path)
+    tokenized_pieces(docs, vocabulary_path, capacity, id_col, text_col).write.parquet(path)
     pieces = spark.read.parquet(path)
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     first, at = {}, 0
@@ -200,5 +200,5 @@ def pack_documents(
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of 1,024 tokens; the vocabulary is in ``TOKENIZER_DIR``."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(read_table(spark, data_dir, "documents"), ranks)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary)

@@ -273,6 +273,58 @@ def test_license_notices_inside_paragraphs_and_over_line_breaks():
     assert [(line, hit[0]) for line, _, hit in licenses.notices(wrapped, finder)] == [(1, "LGPL")]
 
 
+PROSE = "Here the story goes on with rivers, stones and light. " * 6
+
+
+@pytest.mark.parametrize(
+    ("text", "license_"),
+    [
+        ("SPDX-License-Identifier: MIT", "MIT"),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", "GPL"),
+        ("# SPDX-License-Identifier: BSD-3-Clause", "BSD"),
+        (licenses.NOTICES["MIT"][2].replace("(the Software)", '(the "Software")'), "MIT"),
+        (licenses.NOTICES["BSD"][2], "BSD"),
+        (licenses.NOTICES["LGPL"][1].replace("<n>", "2.1").replace("program", "library"), "LGPL"),
+        (licenses.NOTICES["GPL"][1].replace("<n>", "3"), "GPL"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC BY"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC BY-SA"),
+        ("This file is not released under the MIT License.", None),
+        ("Permission to enter is hereby granted to all guests, free of charge.", None),
+        ("The GNU Free Documentation License covers manuals.", None),
+    ],
+)
+def test_customary_wordings(text, license_):
+    finder = licenses.NoticeFinder(licenses.NOTICES)
+    parts = text.split(" ")
+    wrapped = "\n * ".join(" ".join(parts[i : i + 8]) for i in range(0, len(parts), 8))
+    for page in (text, f"{PROSE}{text} {PROSE}", f"{PROSE}\n/*\n * {wrapped}\n */\n{PROSE}"):
+        assert [hit[0] for _, _, hit in licenses.notices(page, finder)] == [license_] * bool(license_)
+
+
+def test_long_notice_of_a_caller_over_many_lines():
+    notice = "The owner keeps all rights under this private license. " + " ".join(f"Clause{chr(97 + i)} binds reader{chr(97 + i)}" for i in range(18))
+    finder = licenses.NoticeFinder({"Private": notice})
+    (found,) = licenses.notices(f"{PROSE}\n" + notice.replace(" ", "\n") + f"\n{PROSE}", finder)
+    assert found[0] == 1 and found[1] == notice.replace(" ", "\n") and found[2][0] == "Private"
+
+
+def test_encoder_finds_added_tokens_like_the_json_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    path = RANKS.replace(".tiktoken", ".json")
+    vocabulary = encoding.read_vocabulary(spark, path)
+    assert vocabulary.ranks == encoding.read_ranks(spark, RANKS)
+    mark = "<|endoftext|>"
+    texts = [mark, f"{mark}a b", f"a {mark} b", f"a b{mark}", f" {mark}", f"{mark} {mark}", f"one{mark}two three", "x\n y", "z \ny", "x\n", "a  b "]
+    tokenizer, encoder = Tokenizer.from_file(path), encoding.Encoder(*vocabulary)
+    for _ in range(3):
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        texts = texts[::-1] + texts[:3]
+    rows = packing.pack_documents(spark.createDataFrame([(1, f"a {mark} b")], "doc_id bigint, text string"), path).collect()
+    assert [r.length for r in rows] == [len(tokenizer.encode(f"a {mark} b").ids) + 1]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert not near_duplicates.near_duplicates(none).collect()
@@ -281,3 +333,4 @@ def test_empty_tables(spark):
     assert not fingerprints.edited_fingerprints(none).collect()
     assert not sharding.kd_shards(none, [sharding.category_cell(F.col("lang"))], F.lit(1), n_shards=4).collect()
     assert not token_counts.count_tokens(none, RANKS).collect()
+    assert not licenses.find_licenses(none).collect()
