@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.llm.names import unused
 from lexicount.llm.positions import with_running_total
 from lexicount.session import checkpoint_root
 from lexicount.sources.tables import read_table
@@ -102,15 +103,18 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ``options`` are those of :func:`mix_sources`.  Ids may be NULL or used again:
     rows are told apart by all their columns, which also set the order.
     """
-    hashes = [F.hex(F.xxhash64(F.lit(i), *(x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))))) for i in (1, 2)]
-    keyed = docs.withColumn("_row", F.concat(*(F.lpad(h, 16, "0") for h in hashes)))
-    taken = mix_sources(keyed, **{**options, "id_col": "_row"}).where("taken > 0")
-    times = taken.groupBy(F.col("doc_id").alias("_row")).agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
+    row, times, copy = (unused(docs, name) for name in ("row", "times", "copy"))
+    # Maps cannot be hashed, their JSON text can.
+    values = [F.to_json(F.struct(f"`{c}`")) if "map<" in kind or "variant" in kind else F.col(f"`{c}`") for c, kind in docs.dtypes]
+    hashes = [F.hex(F.xxhash64(F.lit(i), *(x for value in values for x in (value.isNull(), value)))) for i in (1, 2)]
+    keyed = docs.withColumn(row, F.concat(*(F.lpad(h, 16, "0") for h in hashes)))
+    taken = mix_sources(keyed, **{**options, "id_col": row}).where("taken > 0")
+    uses = taken.groupBy(F.col("doc_id").alias(row)).agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias(times))
     return (
-        keyed.dropDuplicates(["_row"])
-        .join(times, "_row")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*docs.columns)
+        keyed.dropDuplicates([row])
+        .join(uses, row)
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times))))
+        .select(*(f"`{c}`" for c in docs.columns))
     )
 
 

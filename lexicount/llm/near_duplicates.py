@@ -26,6 +26,7 @@ from pyspark.sql.types import IntegralType
 
 from lexicount.llm.bucket_links import bucket_links
 from lexicount.llm.components import connected_components
+from lexicount.llm.names import unused
 from lexicount.llm.shingles import mixed, shingle_set, sketches
 from lexicount.session import scratch_path
 from lexicount.sources.tables import read_table
@@ -252,9 +253,10 @@ def distinct_documents(docs: DataFrame, **options) -> DataFrame:
     if isinstance(docs.schema[options.get("id_col", "doc_id")].dataType, IntegralType):
         # Hexadecimal digits with the sign bit turned sort like the numbers.
         ordered = F.lpad(F.hex(key.cast("bigint").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
-    known = docs.where(key.isNotNull()).withColumn("_row", F.concat_ws(" ", ordered, F.hex(F.xxhash64(text))))
-    kept = near_duplicates(known, **{**options, "id_col": "_row"}).where("kept").select(F.col("doc_id").alias("_row"))
-    chosen = known.join(kept.distinct(), "_row", "left_semi").dropDuplicates(["_row"])
+    row = unused(docs, "row")
+    known = docs.where(key.isNotNull()).withColumn(row, F.concat_ws(" ", ordered, F.hex(F.xxhash64(text))))
+    kept = near_duplicates(known, **{**options, "id_col": row}).where("kept").select(F.col("doc_id").alias(row))
+    chosen = known.join(kept.distinct(), row, "left_semi").dropDuplicates([row])
     return chosen.select(*docs.columns).union(docs.where(key.isNull()))
 
 

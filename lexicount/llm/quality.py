@@ -99,8 +99,9 @@ def learn_quality(
         .orderBy(F.xxhash64("_id"), "_id", "_quality")
         .limit(max_labelled)
     )
-    known = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        "_quality", F.array(*text_statistics(F.col(text_col))).alias("_values")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    known = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select(
+        "_quality", F.array(*text_statistics(F.col("text"))).alias("_values")
     )
     rows = sorted(known.collect())
     if not rows:
