@@ -18,6 +18,7 @@ from lexicount.streaming.counts import (
     running_top_n,
     running_word_counts,
     start_daily_word_count,
+    start_deduplicated_word_count,
     start_folder_word_count,
     start_hourly_word_count,
     start_running_top_n,
@@ -30,6 +31,7 @@ __all__ = [
     "compact_published",
     "daily_counts",
     "start_daily_word_count",
+    "start_deduplicated_word_count",
     "hourly_counts",
     "latest_report",
     "published_totals",
