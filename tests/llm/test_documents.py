@@ -97,6 +97,15 @@ def test_bucket_links_connect_all_alike_entries(spark, block):
     assert [found.get(i, i) for i in range(150)] == [lowest[i % 2, c] for i, c in enumerate(codes.tolist())]
 
 
+def test_components_of_busy_nodes_and_long_chains(spark):
+    """Two nodes with hundreds of links each, joined by a chain, beside small groups."""
+    links = [(5000, i) for i in range(1000, 1700)] + [(i, 4000) for i in range(2000, 2400)]
+    links += [(1000, 7), (7, 9), (9, 3), (3, 2000), (20, 21), (22, 21), (30, 30), (None, 31)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    joined = {5000, 4000, 7, 9, *range(1000, 1700), *range(2000, 2400)}
+    assert found == {**dict.fromkeys(joined, 3), 21: 20, 22: 20}
+
+
 def test_distinct_documents_keep_one_row_per_group(docs):
     kept = near_duplicates.distinct_documents(docs.union(docs))
     assert kept.columns == docs.columns
