@@ -3,8 +3,8 @@
 Each table projects the unit vectors on random directions and rounds every eight
 coordinates to the nearest point of the E8 lattice; the points make the key.  A
 vector is also filed under the neighbouring cells that it lies closest to.
-Vectors that share a key, and are near enough to have a common neighbour, form
-families, inside which all cosines are computed exactly, block against block.
+Vectors that share a key, and whose rounded cosine reaches the limit, form families,
+inside which all cosines are computed exactly, block against block.
 """
 
 from __future__ import annotations
@@ -111,13 +111,13 @@ def _keyed(classes: DataFrame) -> DataFrame:
 
 
 def candidate_families(classes: DataFrame, cosine: float) -> DataFrame:
-    """``id, family`` of the vectors that share a bucket and may have a common neighbour.
+    """``id, family`` of the vectors that chains of links through shared buckets may join.
 
-    Two vectors linked to the same third one lie within twice the largest angle;
-    vectors in single bytes are exact enough to tell.
+    Vectors that are merely similar stay apart, however many share a bucket.
     """
     keyed = _keyed(classes).checkpoint()
-    least = np.cos(min(np.pi, 2 * np.arccos(cosine))) - 0.03
+    # Rounding to single bytes moves a cosine by 0.003 as a rule, in any number of dimensions.
+    least = cosine - 0.02
 
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         x, y = a.view(np.int8).astype(np.float32), b.view(np.int8).astype(np.float32)

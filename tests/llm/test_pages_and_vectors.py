@@ -119,3 +119,32 @@ def test_near_pairs_are_found_beside_unrelated_vectors_of_their_buckets(spark, m
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in lattice.near_vectors(table).collect()}
     assert got == {0: (0, 0), 1: (0, 1), 2: (1, 2), 3: (1, 2)}
+
+
+def pairs_at(cosine, n, width=64):
+    """``n`` unrelated pairs of unit vectors, each pair at the given cosine; partners are ``n`` rows apart."""
+    draw = np.random.default_rng(12)
+    a, b = draw.standard_normal((2, n, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    return np.concatenate([a, cosine * a + np.sqrt(1 - cosine**2) * b])
+
+
+def test_isolated_pairs_just_above_the_limit_are_found(spark):
+    vectors = pairs_at(0.901, 1000)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in lattice.near_vectors(table).collect()}
+    assert sum(got[i + 1000] == (1, i) and got[i] == (1, i) for i in range(1000)) >= 990
+
+
+def test_similar_vectors_without_links_are_not_compared_as_one_family(spark):
+    """All vectors share a direction, so their cosines are near 0.65 and none reaches 0.9."""
+    draw = np.random.default_rng(13)
+    vectors = draw.standard_normal((1500, 64)) + 1.36
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, 0)
+    assert 0.6 < cosines.mean() < 0.7 and cosines.max() < 0.88
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    assert lattice.candidate_families(table, 0.9).count() == 0
