@@ -4,7 +4,7 @@ Fast similarity sketches propose, exact shingle sets decide:
 
 1. Every text becomes a shingle set, a sketch and a few band keys.  Texts with
    equal sets are one class from here on.
-2. Classes that share a band key, and whose sketches agree in half of their
+2. Classes that share a band key, and whose sketches agree in 58 % of their
    places, form families.
 3. Inside a family all pairs are compared on their full shingle sets.  A large
    family is dealt out in blocks that share a few of its members, and classes
@@ -34,6 +34,8 @@ from lexicount.sources.tables import read_table
 BANDS, ROWS_PER_BAND = 32, 4
 BLOCK = 512
 SHARED_MEMBERS = 16
+# Sketches of texts that are 75 % alike agree in fewer places once in 100,000 times.
+AGREEMENT = 0.58
 
 
 def _saved(df: DataFrame, name: str) -> DataFrame:
@@ -88,7 +90,7 @@ def candidate_families(classes: DataFrame) -> DataFrame:
     """``id, family`` of all classes (``id, bands, sketch``) that may be near another one."""
 
     def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return (a == b).mean(axis=1) >= 0.5
+        return (a == b).mean(axis=1) >= AGREEMENT
 
     filed = classes.select("id", F.explode("bands").alias("key"))
     near = bucket_links(filed, classes.select("id", F.col("sketch").alias("code")), alike)
