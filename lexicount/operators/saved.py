@@ -121,6 +121,12 @@ def merge_saved_counts(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     return lines.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
+def latest_counts(outputs: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each folder's last succeeded run saved: ``(run_id, word, cnt)``."""
+    lines = _parsed_lines_of(outputs, latest_succeeded_runs(runs))
+    return lines.groupBy("run_id", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
 def latest_count_end(runs: DataFrame):
     """End time of the last succeeded counting run (a scalar), or None."""
     row = runs.where(

@@ -8,7 +8,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 from lexicount.operators import ranking, saved
-from lexicount.operators.asof import counts_as_of_runs
+from lexicount.operators.asof import counts_as_of_runs, counts_since_runs
 from lexicount.plans import runs
 from lexicount.sinks.text import write_reports
 from tests.conftest import data_dir
@@ -65,6 +65,55 @@ def test_counts_as_of_a_start_equal_counting_each_run(spark):
     assert {(r.run_id, r.word): r.cnt for r in found.collect()} == dict(want)
 
 
+def test_counts_since_a_start_equal_counting_each_run(spark):
+    draw = random.Random(5)
+    lines = [(draw.randrange(4), draw.choice(["a b", "b,a", "", None, "c  a ", "  "]), START + timedelta(hours=draw.randrange(20))) for _ in range(300)]
+    read = [
+        (run, START + timedelta(hours=5 * (run // 2)), "comma" if run % 2 else "space", f, START + timedelta(hours=4 * f))
+        for run in range(9) for f in range(4) if (run + f) % 3
+    ]
+    want = Counter()
+    for run, started, rule, f, created in read:
+        for file_id, line, arrived in lines:
+            if file_id == f and line is not None and (line == "" or line.strip(" ")) and not (arrived <= started and created <= started):
+                text = line.replace(",", " ") if rule == "comma" else line
+                want.update((run, word) for word in text.rstrip(" ").split(" "))
+    found = counts_since_runs(
+        spark.createDataFrame(lines, "file_id bigint, line string, ingested_at timestamp"),
+        spark.createDataFrame(read, "run_id bigint, started_at timestamp, rule string, file_id bigint, created_at timestamp"),
+    )
+    assert {(r.run_id, r.word): r.cnt for r in found.collect()} == dict(want)
+
+
+def made_up_history(spark, folder):
+    """Made-up job log, saved counts and landed lines; run 3 writes into its own input."""
+    at = [START + timedelta(hours=i) for i in range(10)]
+    log = [
+        (1, "ranked_count", "succeeded", "/in/a", "/out/a", at[1]), (2, "ranked_count", "succeeded", "/in/a", "/out/a", at[4]),
+        (3, "bucket_count", "succeeded", "/in", "/in/counts", at[4]), (4, "plain_count", "succeeded", None, "/out/c", at[2]),
+        (5, "plain_count", "failed", "/in/b", "/out/c", at[9]), (6, "bucket_count", "succeeded", "/in/b/*", "/out/d", at[5]),
+    ]
+    files = [(1, "/in/a/x.txt", at[0]), (2, "/in/b/y.txt", at[6]), (3, "/other", at[0])]
+    lines = [(1, 0, "k,k", at[1]), (1, 1, "k,m", at[5]), (2, 0, "m,n ", at[3]), (2, 1, None, at[8]), (3, 0, "z", at[9])]
+    outputs = [(1, "p", 0, "(9,k)"), (2, "p", 0, "(2,k)"), (2, "p", 0, "(2,k)"), (2, "p", 1, "(2,"), (3, "p", 0, "k,k\t1"), (4, "p", 0, "(4,)")]
+    run = "run_id bigint, job string, status string, input_path string, output_path string, started_at timestamp"
+    spark.createDataFrame(log, run).write.parquet(f"{folder}/job_runs.parquet")
+    spark.createDataFrame(files, "file_id bigint, path string, created_at timestamp").write.parquet(f"{folder}/source_files.parquet")
+    spark.createDataFrame(lines, "file_id bigint, line_no bigint, line string, ingested_at timestamp").write.parquet(f"{folder}/text_lines.parquet")
+    spark.createDataFrame(outputs, "run_id bigint, part_name string, line_no bigint, line string").write.parquet(f"{folder}/count_outputs.parquet")
+
+
+def test_refreshed_folders_add_only_unseen_lines(spark, tmp_path):
+    made_up_history(spark, tmp_path)
+    found = {tuple(r) for r in runs.refresh_results_folders(spark, str(tmp_path), str(tmp_path / "new")).collect()}
+    assert found == {
+        ("/out/a", "k", 3), ("/out/a", "m", 1), ("/in/counts", "k,k", 1), ("/in/counts", "k,m", 1), ("/in/counts", "m,n", 1),
+        ("/out/c", "", 4), ("/out/d", "m,n", 1),
+    }
+    written = {(r.output_path, r.value) for r in spark.read.text(str(tmp_path / "new")).collect()}
+    assert written == {("/out/a", "(3,k)"), ("/out/a", "(1,m)"), ("/out/c", "(4,)"), ("/out/d", "m,n\t1")}
+
+
 def test_reports_have_their_own_length_and_folder(spark, tmp_path):
     counts = spark.createDataFrame([(r, f"w{i}", i // 2 + 1) for r in (1, 2, 3) for i in range(10)], "run_id bigint, word string, cnt bigint")
     sizes = spark.createDataFrame([(1, 2), (2, 50)], "run_id bigint, n int")
