@@ -18,6 +18,7 @@ from lexicount import sinks
 from lexicount.functions.tokens import space_rule_tokens
 from lexicount.plans import sql
 from lexicount.session import scratch_path
+from lexicount.sources.lifelike import text_like
 from lexicount.sources.tables import read_table
 from lexicount.sources.text import read_tuple_text
 
@@ -401,3 +402,15 @@ TOP_N_PER_INGEST_DAY_SQL = sql.top_n_distinct(WORD_COUNT_BY_INGEST_DAY_SQL, DEFA
 def top_n_per_ingest_day(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per UTC arrival day, the n highest distinct word counts: ``(day, cnt, word)``."""
     return ranking.top_n_distinct(word_count_by_ingest_day(spark, data_dir), n, keys=["day"])
+
+
+def generate_text_like_corpus(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 1, output: str | None = None) -> DataFrame:
+    """Random lines with the word frequencies and line lengths of the landed ones: ``(line_id, line)``.
+
+    They are also appended to the text folder ``output``, each ended by CRLF, by
+    default a new folder under the checkpoint folder.
+    """
+    target = output or scratch_path(spark, "lifelike-text")
+    made = text_like(text_lines(spark, data_dir), n, seed).checkpoint()
+    sinks.append_text_crlf(made, target)
+    return made
