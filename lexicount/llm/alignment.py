@@ -22,18 +22,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.llm.encoding import Encoder, read_ranks
-from lexicount.llm.lists import list_column, text_parts
+from lexicount.llm.lists import text_parts
 from lexicount.session import scratch_path
 from lexicount.sources.tables import read_table
 
 # Characters of text that are aligned at once.
 PART_CHARS = 8_000_000
+# Rows that a task hands over at once.
+BATCH_ROWS = 1_000
 _OTHER_SPACES = re.compile(r" (?:\s|\Z)")
 
 
@@ -257,6 +260,8 @@ def alignment_statistics(docs: DataFrame, ranks_path: str, model_path: str, id_c
 
     Each part of the table is written with its distinct pairs, so only one row
     per part and pair is counted and joined, however often the pair occurs.
+    Every text and every pair is a row of its own: writers and readers hold many
+    rows at once, so rows that grow with a part would fill the memory of long tasks.
     """
     spark = docs.sparkSession
     vocabularies = spark.sparkContext.broadcast(read_vocabularies(spark, ranks_path, model_path))
@@ -267,38 +272,44 @@ def alignment_statistics(docs: DataFrame, ranks_path: str, model_path: str, id_c
             part = align_texts(aligner, texts)
             sums = [hashlib.sha256(groups.encode()).hexdigest() if groups else "" for groups in part.groups]
             totals = np.bincount(part.links, part.times, len(part.pairs)).astype(np.int64)
-            lists = [ids, *part[:4], pa.array(sums, pa.string()), part.pairs, totals, *(x.astype(np.int32) for x in part[6:])]
-            yield pa.RecordBatch.from_arrays([pa.array([task << 32 | i]), *map(list_column, lists)], names)
-
-    names = ["part", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "totals", "held", "links", "times"]
+            starts = pa.array(np.concatenate([[0], np.cumsum(part.held)]).astype(np.int32))
+            lists = (pa.ListArray.from_arrays(starts, pa.array(x.astype(np.int32))) for x in (part.links, part.times))
+            number = pa.scalar(task << 32 | i)
+            texts_told = [ids, *map(pa.array, part[:4]), pa.array(sums, pa.string()), *lists]
+            pairs_told = [pa.array(np.arange(len(part.pairs))), pa.array(part.pairs), pa.array(totals)]
+            no_pairs = [pa.nulls(len(ids), x.type) for x in pairs_told]
+            no_texts = [pa.nulls(len(totals), x.type) for x in texts_told]
+            for columns in ([*texts_told, *no_pairs], [*no_texts, *pairs_told]):
+                rows = pa.table([pa.repeat(number, len(columns[0])), *columns], names)
+                yield from rows.to_batches(BATCH_ROWS)
+
+    names = ["part", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links", "times", "place", "pairs", "totals"]
     kind = docs.schema[id_col].dataType.simpleString()
-    kinds = ["bigint", f"array<{kind}>", *["array<bigint>"] * 4, "array<string>", *["array<bigint>"] * 2, *["array<int>"] * 3]
+    kinds = ["bigint", kind, *["bigint"] * 4, "string", *["array<int>"] * 2, *["bigint"] * 3]
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     path = scratch_path(spark, "aligned")
     rows.mapInArrow(align, ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds))).write.parquet(path)
-    parts = spark.read.parquet(path)
 
-    held = parts.select("part", F.posexplode(F.arrays_zip("pairs", "totals")).alias("place", "x")).select("part", "place", "x.*")
+    held = spark.read.parquet(path).where("place IS NOT NULL").select("part", "place", "pairs", "totals")
     counts = held.groupBy("pairs").agg(F.sum("totals").alias("count")).withColumn("b", F.col("pairs").bitwiseAND(F.lit(0xFFFFFFFF)))
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
     judged = counts.join(highest, "b").select("pairs", "count", (F.col("count") == F.col("highest")).cast("int").alias("best"))
     scored = held.select("part", "place", "pairs").join(judged, "pairs").select("part", "place", "count", "best")
 
     def add_up(part: pa.Table, scores: pa.Table) -> pa.Table:
-        row = {name: part[name].combine_chunks().flatten() for name in part.schema.names if name != "part"}
         place = scores["place"].to_numpy()
         count, best = np.zeros((2, len(place)), np.int64)
         count[place], best[place] = scores["count"].to_numpy(), scores["best"].to_numpy()
-        links, times = row["links"].to_numpy(), row["times"].to_numpy()
-        ends = np.cumsum(row["held"].to_numpy().astype(np.int64))
+        links, times = (part[name].combine_chunks().flatten().to_numpy() for name in ("links", "times"))
+        ends = np.cumsum(pc.list_value_length(part["links"]).to_numpy().astype(np.int64))
         for name, value in (("n_best", best), ("count_sum", count)):
             sums = np.concatenate([[0], np.cumsum(value[links] * times)])
-            row[name] = pa.array(np.diff(sums[ends], prepend=0))
-        return pa.table({name: row[name] for name in result})
+            part = part.append_column(name, pa.array(np.diff(sums[ends], prepend=0)))
+        return part.select(result)
 
     result = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     schema = f"doc_id {kind}, {', '.join(f'{name} bigint' for name in result[1:-1])}, groups_sha256 string"
-    figures = spark.read.parquet(path).drop("pairs", "totals")
+    figures = spark.read.parquet(path).where("place IS NULL").drop("place", "pairs", "totals")
     return figures.groupBy("part").cogroup(scored.groupBy("part")).applyInArrow(add_up, schema)
 
 
