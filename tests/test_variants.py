@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from lexicount.operators import variants
 from lexicount.operators.variants import spelling_variants
 
 
@@ -33,7 +36,10 @@ def made_up_counts():
     return counts
 
 
-def test_variants_equal_comparing_all_words(spark):
+@pytest.mark.parametrize("short, few", [(14, 100_000), (7, 0)])
+def test_variants_equal_comparing_all_words(spark, monkeypatch, short, few):
+    monkeypatch.setattr(variants, "SHORT", short)
+    monkeypatch.setattr(variants, "FEW_WORDS", few)
     counts = made_up_counts()
     want = set()
     for word, cnt in counts.items():
@@ -54,3 +60,11 @@ def test_variants_equal_comparing_all_words(spark):
 
 def test_no_words_no_variants(spark):
     assert spelling_variants(spark.createDataFrame([], "word string, cnt bigint")).collect() == []
+
+
+def test_words_that_only_begin_alike_do_not_meet(spark):
+    draw = random.Random(2)
+    words = spark.createDataFrame([("ab" + "".join(draw.choices("cdefghijklmnopqrstuvwxyz", k=6)),) for _ in range(500)], "word string")
+    filed = variants._with_deletions(words, "word", 2)
+    met = filed.join(filed.withColumnRenamed("word", "other"), "text").select("word", "other").distinct()
+    assert met.count() < 500 * 500 / 100
