@@ -1,12 +1,11 @@
 """Structured Streaming forms of the counting jobs.
 
-Running totals live in Spark's state store under the query's checkpoint,
-so a restarted query resumes with no row lost or counted twice.  Each
-micro-batch publishes its changed rows to ``<output>/batch_id=<n>``; a
-re-run batch overwrites its own folder, which keeps publishing idempotent.
-Counts only grow, so the current value of a key is its largest published
-count.  The running top-N report advances a frontier of the words that can
-still be in it, so a batch costs its changed counts, not the vocabulary.
+The query's checkpoint says which input was taken, so a restarted query
+resumes with no row lost or counted twice.  Each micro-batch publishes what it
+adds to the totals to ``<output>/batch_id=<n>``; a re-run batch overwrites its
+own folder, which keeps publishing idempotent.  The current value of a key is
+the sum of its published counts, which ``published_totals`` gives after every
+batch.  The running top-N report adds up only words that can be in it.
 """
 
 from lexicount.streaming.counts import (
