@@ -118,3 +118,13 @@ def test_resolve_run_inputs(spark):
     )
     got = sorted((r.run_id, r.file_id) for r in resolve_run_inputs(runs, files).collect())
     assert got == [(1, 10), (1, 17), (2, 13), (2, 14)]
+
+
+def test_a_path_named_twice_counts_once_before_the_match(spark):
+    """The matches can be far more rows than both tables, so they are not grouped again."""
+    runs = spark.sql("SELECT 1 AS run_id, 'plain_count' AS job, timestamp'2026-01-02' AS started_at, '/in,/in,/in/*' AS input_path")
+    files = spark.sql("SELECT id AS file_id, concat('/in/', id) AS path, timestamp'2026-01-01' AS created_at FROM range(2)")
+    found = resolve_run_inputs(runs, files)
+    assert sorted((r.entry, r.file_id) for r in found.collect()) == [("/in", 0), ("/in", 1), ("/in/*", 0), ("/in/*", 1)]
+    plan = resolve_run_inputs(runs.repartition(2), files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
